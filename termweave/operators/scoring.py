@@ -59,8 +59,20 @@ def page_word_counts(pages: DataFrame) -> DataFrame:
     return totals.unionByName(term_counts(pages))
 
 
-def term_frequency(counts: DataFrame) -> DataFrame:
-    """tf = n / total tokens of the page, from term counts; pages without tokens give no rows."""
+def term_frequency(counts: DataFrame, pooled: bool = False) -> DataFrame:
+    """tf = n / total tokens of the page, from term counts; pages without tokens give no rows.
+
+    For a page table with one row per id the counts are already clustered by
+    doc_id and a window sums them in place. When ``pooled`` (many records may
+    share an id, so one id can be hot), page totals come from a partial
+    aggregate and are joined back, a join that adaptive execution splits when
+    one id is skewed.
+    """
+    if pooled:
+        totals = counts.groupBy("doc_id").agg(F.sum("n").alias("total"))
+        return counts.join(totals, "doc_id").select(
+            "doc_id", "term", (F.col("n") / F.col("total")).alias("tf")
+        )
     per_page = Window.partitionBy("doc_id")
     return counts.select(
         "doc_id", "term", (F.col("n") / F.sum("n").over(per_page)).alias("tf")
@@ -134,18 +146,20 @@ class Index:
 
     ``pages`` is (doc_id, text). Attributes are lazy DataFrames; pass
     ``materialize`` to store term counts once (a Parquet table or checkpoint),
-    so that tf, df and N do not each re-tokenize the corpus.
+    so that tf, df and N do not each re-tokenize the corpus. ``pooled`` marks a
+    page table where several rows may share a doc_id.
     """
 
-    def __init__(self, pages: DataFrame, k: int = 3, materialize=None):
+    def __init__(self, pages: DataFrame, k: int = 3, materialize=None, pooled: bool = False):
         self.pages = pages
         self.k = k
+        self.pooled = pooled
         counts = term_counts(pages)
         self.term_counts = materialize(counts) if materialize else counts
 
     @property
     def term_frequency(self) -> DataFrame:
-        return term_frequency(self.term_counts)
+        return term_frequency(self.term_counts, self.pooled)
 
     @property
     def document_frequency(self) -> DataFrame:
