@@ -34,6 +34,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termweave.storage import cut_lineage
+
 START_TAG = "<page>"
 END_TAG = "</page>"
 # Zero-width split point before every start or end tag.
@@ -180,12 +182,23 @@ class DumpScan:
     def __init__(self, blocks: DataFrame):
         self.blocks = blocks.select("path", "block_no", "data")
         self._pieced = _block_pieces(self.blocks)
+        self._meta: DataFrame | None = None
 
     # -- block summaries -----------------------------------------------------
 
     def block_meta(self) -> DataFrame:
-        """Per block: offsets, edges, first/last tag including tags cut by the block boundary."""
-        s = _summaries(self._pieced)
+        """Per block: offsets, edges, first/last tag including tags cut by the block boundary.
+
+        The summaries are a few dozen bytes per block and feed several scans and
+        joins, so they are checkpointed once (to the shared checkpoint folder)
+        instead of re-splitting the block data for every use.
+        """
+        if self._meta is None:
+            summaries = cut_lineage(_summaries(self._pieced))
+            self._meta = cut_lineage(self._block_meta(summaries))
+        return self._meta
+
+    def _block_meta(self, s: DataFrame) -> DataFrame:
         s = _exclusive_prefix(s, ["n_chars", "n_bytes"])
         nxt = s.select(
             "path", (_c("block_no") - 1).alias("block_no"),
