@@ -90,3 +90,56 @@ def input_signature(spark: SparkSession, path: str) -> str:
         st = it.next()
         parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return "|".join(sorted(parts))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file through the Hadoop file system (shared storage on a cluster)."""
+    _, hpath, fs = _fs(spark, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_text_file(spark: SparkSession, path: str) -> str | None:
+    jvm, hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+    stream.close()
+    return bytes(data).decode("utf-8")
+
+
+class CommitLog:
+    """Numbered commits under ``root/_commits``: each lists every batch applied so far.
+
+    A commit file is written only after the snapshot it names is complete, so
+    a stopped job resumes from the last commit and re-applying a committed
+    batch is skipped.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def latest(self) -> tuple[int, list[str]]:
+        n = 0
+        applied: list[str] = []
+        while True:
+            text = read_text_file(self.spark, os.path.join(self.root, "_commits", f"{n + 1:08d}"))
+            if text is None:
+                return n, applied
+            n += 1
+            applied = [line for line in text.splitlines() if line]
+
+    def snapshot(self, n: int, name: str) -> str:
+        return os.path.join(self.root, f"v{n:08d}", name)
+
+    def commit(self, n: int, applied: list[str]) -> None:
+        write_text_file(self.spark, os.path.join(self.root, "_commits", f"{n:08d}"), "\n".join(applied) + "\n")
