@@ -71,21 +71,34 @@ def _pending(days: list[str], applied: list[str], days_per_commit: int) -> list[
     return [todo[i: i + days_per_commit] for i in range(0, len(todo), days_per_commit)]
 
 
+def upsert_pages(log: storage.CommitLog, rows: DataFrame, keys: list[str]) -> None:
+    """Apply one batch of revision rows to the stored current-page table (skipped if committed)."""
+    spark = rows.sparkSession
+    n, applied = log.latest()
+    if keys and all(k in applied for k in keys):
+        return
+    batch = _winners(rows)
+    if n > 0:
+        batch = _winners(spark.read.parquet(log.snapshot(n, "pages")).unionByName(batch))
+    batch.write.mode("overwrite").parquet(log.snapshot(n + 1, "pages"))
+    log.commit(n + 1, applied + keys)
+
+
+def stored_pages(spark: SparkSession, log: storage.CommitLog) -> DataFrame:
+    n, _ = log.latest()
+    if n == 0:
+        return spark.createDataFrame([], "page_id bigint, rev_id bigint, title string, ns int, rev_ts timestamp, text string")
+    return spark.read.parquet(log.snapshot(n, "pages"))
+
+
 def merge_batches(revisions: DataFrame, root: str, days_per_commit: int = 1) -> DataFrame:
     """Upsert the feed into the stored current-page table under ``root``; return the table."""
     spark = revisions.sparkSession
     log = storage.CommitLog(spark, root)
-    n, applied = log.latest()
+    _, applied = log.latest()
     for chunk in _pending(batch_days(revisions), applied, days_per_commit):
-        batch = _winners(_batch(revisions, chunk))
-        if n > 0:
-            current = spark.read.parquet(log.snapshot(n, "pages"))
-            batch = _winners(current.unionByName(batch))
-        batch.write.mode("overwrite").parquet(log.snapshot(n + 1, "pages"))
-        applied = applied + chunk
-        n += 1
-        log.commit(n, applied)
-    return spark.read.parquet(log.snapshot(n, "pages"))
+        upsert_pages(log, _batch(revisions, chunk), chunk)
+    return stored_pages(spark, log)
 
 
 def merge_revision_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,74 +109,87 @@ def merge_revision_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "rev_id", "rev_ts", "title", "text")
 
 
-def update_index(revisions: DataFrame, root: str, k: int = 3, days_per_commit: int = 1) -> DataFrame:
-    """Keep stored current pages, term counts, df, N and labels up to date batch by batch.
+def update_index_batch(log: storage.CommitLog, rows: DataFrame, keys: list[str], k: int = 3) -> None:
+    """Apply one batch of revision rows to a stored index (skipped if committed).
 
-    Per commit, only pages whose current revision changed are re-tokenized;
-    df and N change by the difference between their old and new term sets, and
-    labels are recomputed for every page, because a new N or df moves every
-    page's scores.
+    Only pages whose current revision changed are re-tokenized; df and N
+    change by the difference between their old and new term sets, and labels
+    are recomputed for every page, because a new N or df moves every page's
+    scores.
     """
+    spark = rows.sparkSession
+    n, applied = log.latest()
+    if keys and all(key in applied for key in keys):
+        return
+    incoming = _winners(rows)
+    if n > 0:
+        current = spark.read.parquet(log.snapshot(n, "pages"))
+        postings = spark.read.parquet(log.snapshot(n, "term_counts"))
+        df = spark.read.parquet(log.snapshot(n, "df"))
+        n_docs = spark.read.parquet(log.snapshot(n, "corpus_size"))
+    else:
+        current = incoming.limit(0)
+        postings = spark.createDataFrame([], "doc_id bigint, term string, n bigint")
+        df = spark.createDataFrame([], "term string, df bigint")
+        n_docs = spark.createDataFrame([(0,)], "n_docs bigint")
+    old = current.select("page_id", rv.revision_order().alias("old_order"), F.col("text").alias("old_text"))
+    changed = incoming.join(old, "page_id", "left").where(
+        F.col("old_order").isNull() | (rv.revision_order() > F.col("old_order"))
+    )
+    changed = storage.cut_lineage(changed)
+    (
+        current.join(changed.select("page_id"), "page_id", "left_anti")
+        .unionByName(changed.select(*PAGE_COLUMNS))
+        .write.mode("overwrite").parquet(log.snapshot(n + 1, "pages"))
+    )
+    fresh = changed.where(non_empty("text")).select(F.col("page_id").alias("doc_id"), "text")
+    added = scoring.term_counts(fresh)
+    touched = changed.select(F.col("page_id").alias("doc_id"))
+    removed = postings.join(touched, "doc_id", "left_semi")
+    kept = postings.join(touched, "doc_id", "left_anti")
+    kept.unionByName(added).write.mode("overwrite").parquet(log.snapshot(n + 1, "term_counts"))
+    delta = (
+        removed.select("term", F.lit(-1).alias("d"))
+        .unionByName(added.select("term", F.lit(1).alias("d")))
+        .groupBy("term").agg(F.sum("d").alias("d"))
+    )
+    (
+        df.join(delta, "term", "full")
+        .select("term", (F.coalesce("df", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("df"))
+        .where(F.col("df") > 0)
+        .write.mode("overwrite").parquet(log.snapshot(n + 1, "df"))
+    )
+    had = F.coalesce(non_empty("old_text") & has_token("old_text"), F.lit(False))
+    has = F.coalesce(non_empty("text") & has_token("text"), F.lit(False))
+    shift = changed.agg((F.count_if(has) - F.count_if(had)).alias("shift"))
+    n_docs.select(
+        (F.col("n_docs") + F.coalesce(shift.select("shift").scalar(), F.lit(0))).cast("bigint").alias("n_docs")
+    ).write.mode("overwrite").parquet(log.snapshot(n + 1, "corpus_size"))
+    counts = spark.read.parquet(log.snapshot(n + 1, "term_counts"))
+    idf = scoring.inverse_document_frequency(
+        spark.read.parquet(log.snapshot(n + 1, "df")),
+        spark.read.parquet(log.snapshot(n + 1, "corpus_size")),
+    )
+    labels = scoring.top_terms(scoring.tf_idf(scoring.term_frequency(counts, pooled=True), idf), k)
+    labels.write.mode("overwrite").parquet(log.snapshot(n + 1, "labels"))
+    log.commit(n + 1, applied + keys)
+
+
+def stored_labels(spark: SparkSession, log: storage.CommitLog) -> DataFrame:
+    n, _ = log.latest()
+    if n == 0:
+        return spark.createDataFrame([], "doc_id bigint, rank int, term string, tfidf double")
+    return spark.read.parquet(log.snapshot(n, "labels"))
+
+
+def update_index(revisions: DataFrame, root: str, k: int = 3, days_per_commit: int = 1) -> DataFrame:
+    """Keep stored current pages, term counts, df, N and labels up to date batch by batch."""
     spark = revisions.sparkSession
     log = storage.CommitLog(spark, root)
-    n, applied = log.latest()
+    _, applied = log.latest()
     for chunk in _pending(batch_days(revisions), applied, days_per_commit):
-        incoming = _winners(_batch(revisions, chunk))
-        if n > 0:
-            current = spark.read.parquet(log.snapshot(n, "pages"))
-            postings = spark.read.parquet(log.snapshot(n, "term_counts"))
-            df = spark.read.parquet(log.snapshot(n, "df"))
-            n_docs = spark.read.parquet(log.snapshot(n, "corpus_size"))
-        else:
-            current = incoming.limit(0)
-            postings = spark.createDataFrame([], "doc_id bigint, term string, n bigint")
-            df = spark.createDataFrame([], "term string, df bigint")
-            n_docs = spark.createDataFrame([(0,)], "n_docs bigint")
-        old = current.select("page_id", rv.revision_order().alias("old_order"), F.col("text").alias("old_text"))
-        changed = incoming.join(old, "page_id", "left").where(
-            F.col("old_order").isNull() | (rv.revision_order() > F.col("old_order"))
-        )
-        changed = storage.cut_lineage(changed)
-        new_pages = (
-            current.join(changed.select("page_id"), "page_id", "left_anti")
-            .unionByName(changed.select(*PAGE_COLUMNS))
-        )
-        new_pages.write.mode("overwrite").parquet(log.snapshot(n + 1, "pages"))
-        fresh = changed.where(non_empty("text")).select(F.col("page_id").alias("doc_id"), "text")
-        added = scoring.term_counts(fresh)
-        removed = postings.join(changed.select(F.col("page_id").alias("doc_id")), "doc_id", "left_semi")
-        kept = postings.join(changed.select(F.col("page_id").alias("doc_id")), "doc_id", "left_anti")
-        kept.unionByName(added).write.mode("overwrite").parquet(log.snapshot(n + 1, "term_counts"))
-        delta = (
-            removed.select("term", F.lit(-1).alias("d"))
-            .unionByName(added.select("term", F.lit(1).alias("d")))
-            .groupBy("term").agg(F.sum("d").alias("d"))
-        )
-        (
-            df.join(delta, "term", "full")
-            .select("term", (F.coalesce("df", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("df"))
-            .where(F.col("df") > 0)
-            .write.mode("overwrite").parquet(log.snapshot(n + 1, "df"))
-        )
-        had = F.coalesce(non_empty("old_text") & has_token("old_text"), F.lit(False))
-        has = F.coalesce(non_empty("text") & has_token("text"), F.lit(False))
-        shift = changed.agg(
-            (F.count_if(has) - F.count_if(had)).alias("shift")
-        )
-        n_docs.select(
-            (F.col("n_docs") + F.coalesce(shift.select("shift").scalar(), F.lit(0))).cast("bigint").alias("n_docs")
-        ).write.mode("overwrite").parquet(log.snapshot(n + 1, "corpus_size"))
-        counts = spark.read.parquet(log.snapshot(n + 1, "term_counts"))
-        idf = scoring.inverse_document_frequency(
-            spark.read.parquet(log.snapshot(n + 1, "df")),
-            spark.read.parquet(log.snapshot(n + 1, "corpus_size")),
-        )
-        labels = scoring.top_terms(scoring.tf_idf(scoring.term_frequency(counts, pooled=True), idf), k)
-        labels.write.mode("overwrite").parquet(log.snapshot(n + 1, "labels"))
-        applied = applied + chunk
-        n += 1
-        log.commit(n, applied)
-    return spark.read.parquet(log.snapshot(n, "labels"))
+        update_index_batch(log, _batch(revisions, chunk), chunk, k)
+    return stored_labels(spark, log)
 
 
 def incremental_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
