@@ -188,3 +188,13 @@ def page_fetch_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.join(
         latest.select(F.col("doc_id").alias("page_ref"), "text"), "page_ref", "left"
     ).select("request_id", "page_ref", F.col("text").isNotNull().alias("found"), "text")
+
+
+def dump_to_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per revision of the dump files; records that are not well-formed XML quarantined."""
+    records = _scan(spark, data_dir).records().select("path", "record")
+    rows, rejected = dp.parse_revisions(records)
+    out = storage.scratch_path(spark, "dump-revisions")
+    storage.store(rejected, os.path.join(out, "rejected"))
+    table = rows.dropDuplicates(["rev_id"])
+    return storage.store(table, os.path.join(out, "revisions"))
