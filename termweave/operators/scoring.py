@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termweave.functions.text import score_order, tokens
+from termweave.functions.text import has_token, score_order, tokens
 
 
 def tokenize(pages: DataFrame) -> DataFrame:
@@ -89,6 +89,15 @@ def corpus_size(postings: DataFrame) -> DataFrame:
     return postings.agg(F.count_distinct("doc_id").alias("n_docs"))
 
 
+def pages_with_tokens(pages: DataFrame) -> DataFrame:
+    """One row: n_docs = distinct doc_ids whose text has a token.
+
+    Equal to ``corpus_size`` of the term counts, but a letter test stops at
+    the first letter instead of tokenizing the whole text.
+    """
+    return pages.where(has_token("text")).agg(F.count_distinct("doc_id").alias("n_docs"))
+
+
 def inverse_document_frequency(df: DataFrame, n_docs: DataFrame) -> DataFrame:
     """idf = ln(N / df) per term, N taken from the one-row ``n_docs`` table as a scalar subquery."""
     n = n_docs.select(F.col("n_docs").cast("double")).scalar()
@@ -145,8 +154,8 @@ class Index:
     """The scoring stages of one corpus, each built from the previous ones.
 
     ``pages`` is (doc_id, text). Attributes are lazy DataFrames; pass
-    ``materialize`` to store term counts once (a Parquet table or checkpoint),
-    so that tf, df and N do not each re-tokenize the corpus. ``pooled`` marks a
+    ``materialize`` to store term counts once (a Parquet table or checkpoint)
+    when both tf and df are needed, so the corpus is tokenized once. ``pooled`` marks a
     page table where several rows may share a doc_id.
     """
 
@@ -154,8 +163,15 @@ class Index:
         self.pages = pages
         self.k = k
         self.pooled = pooled
-        counts = term_counts(pages)
-        self.term_counts = materialize(counts) if materialize else counts
+        self._materialize = materialize
+        self._counts = None
+
+    @property
+    def term_counts(self) -> DataFrame:
+        if self._counts is None:
+            counts = term_counts(self.pages)
+            self._counts = self._materialize(counts) if self._materialize else counts
+        return self._counts
 
     @property
     def term_frequency(self) -> DataFrame:
@@ -167,7 +183,7 @@ class Index:
 
     @property
     def corpus_size(self) -> DataFrame:
-        return corpus_size(self.term_counts)
+        return pages_with_tokens(self.pages)
 
     @property
     def inverse_document_frequency(self) -> DataFrame:

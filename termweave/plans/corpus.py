@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweave import storage
 from termweave.operators import logs, revisions as rv, scoring, search
 from termweave.sources.tables import load
 
@@ -27,12 +28,13 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return rv.corpus_pages(_current(spark, data_dir))
 
 
-def _index(spark: SparkSession, data_dir: str) -> scoring.Index:
-    return scoring.Index(_corpus(spark, data_dir))
+def _index(spark: SparkSession, data_dir: str, shared: bool = False) -> scoring.Index:
+    """The corpus index; ``shared`` checkpoints the term counts that both tf and df read."""
+    return scoring.Index(_corpus(spark, data_dir), materialize=storage.cut_lineage if shared else None)
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _index(spark, data_dir).labels
+    return _index(spark, data_dir, shared=True).labels
 
 
 # --- the revision feed -------------------------------------------------------
@@ -101,7 +103,7 @@ def inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF of every (page, term)."""
-    return _index(spark, data_dir).tf_idf
+    return _index(spark, data_dir, shared=True).tf_idf
 
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +113,7 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three label slots for every page with tokens, '' in unfilled ones."""
-    index = _index(spark, data_dir)
+    index = _index(spark, data_dir, shared=True)
     tfidf = index.tf_idf
     return scoring.label_slots(tfidf, scoring.top_terms(tfidf, index.k), index.k)
 
@@ -170,7 +172,7 @@ def top_search_keywords_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_term_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every searched word, the ten pages where it scores highest."""
     return search.ranked_term_search(
-        load(spark, data_dir, "search_requests"), _index(spark, data_dir).tf_idf, 10
+        load(spark, data_dir, "search_requests"), _index(spark, data_dir, shared=True).tf_idf, 10
     )
 
 

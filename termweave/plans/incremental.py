@@ -105,7 +105,7 @@ def merge_revision_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-page table after upserting every daily batch of the feed."""
     revisions = load(spark, data_dir, "revisions")
     root = storage.scratch_path(spark, "current-pages-store")
-    pages = merge_batches(revisions, root, days_per_commit=92)
+    pages = merge_batches(revisions, root, days_per_commit=183)
     return pages.select("page_id", "rev_id", "rev_ts", "title", "text")
 
 
@@ -196,4 +196,4 @@ def incremental_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels of the current pages after updating a stored index with every daily batch."""
     revisions = load(spark, data_dir, "revisions")
     root = storage.scratch_path(spark, "incremental-index")
-    return update_index(revisions, root, days_per_commit=92).select("doc_id", "rank", "term", "tfidf")
+    return update_index(revisions, root, days_per_commit=183).select("doc_id", "rank", "term", "tfidf")

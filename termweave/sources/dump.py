@@ -124,52 +124,61 @@ def _summaries(pieced: DataFrame) -> DataFrame:
         (F.get(_c("cstart"), last_i) + tag_len(F.get(_c("kinds"), last_i))).alias("last_end"),
         F.size(F.filter("kinds", lambda k: k == START)).cast("bigint").alias("n_start_tags"),
         (F.instr(data, "\r\n") > 0).alias("has_crlf"),
-        F.regexp_replace(data, r"\s+$", "").alias("rtrimmed_probe"),
-    ).withColumn(
-        # keep only what the truncation check needs: the last 7 non-space characters, and emptiness
-        "rtrimmed_tail", F.expr("substring(rtrimmed_probe, greatest(length(rtrimmed_probe) - 6, 1))")
-    ).withColumn("all_space", F.length("rtrimmed_probe") == 0).drop("rtrimmed_probe")
+        # the last seven characters before trailing white space, read from the
+        # reversed block with an anchored pattern so only its end is examined
+        F.reverse(F.regexp_extract(F.reverse(data), r"^\s*(.{0,7})", 1)).alias("rtrimmed_tail"),
+        (~data.rlike(r"\S")).alias("all_space"),
+    )
 
 
-def _exclusive_prefix(meta: DataFrame, cols: list[str]) -> DataFrame:
-    """Add ``<col>_before``: sum of ``col`` over earlier blocks of the same path (two-level scan)."""
-    m = meta.withColumn("sb", F.floor(_c("block_no") / SUPERBLOCK))
-    within = Window.partitionBy("path", "sb").orderBy("block_no").rowsBetween(
-        Window.unboundedPreceding, -1
+def _offsets_and_next_heads(s: DataFrame) -> DataFrame:
+    """Add file offsets (``n_chars_before``, ``n_bytes_before``) and ``next_head`` (two-level scan).
+
+    Within each group of SUPERBLOCK consecutive blocks a window sums earlier
+    lengths and reads the next block's head; across groups a second window
+    over one row per group does the same with group totals.
+    """
+    s = s.withColumn("sb", F.floor(_c("block_no") / SUPERBLOCK))
+    within = Window.partitionBy("path", "sb").orderBy("block_no")
+    before = within.rowsBetween(Window.unboundedPreceding, -1)
+    inner = s.select(
+        "*",
+        F.coalesce(F.sum("n_chars").over(before), F.lit(0)).alias("c_in"),
+        F.coalesce(F.sum("n_bytes").over(before), F.lit(0)).alias("b_in"),
+        F.lead("head").over(within).alias("next_head_in"),
     )
-    inner = m.select(
-        "*", *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(f"{c}_in") for c in cols]
+    groups = s.groupBy("path", "sb").agg(
+        F.sum("n_chars").alias("c_tot"), F.sum("n_bytes").alias("b_tot"),
+        F.min_by("head", "block_no").alias("first_head"),
     )
-    totals = m.groupBy("path", "sb").agg(*[F.sum(c).alias(f"{c}_tot") for c in cols])
-    across = Window.partitionBy("path").orderBy("sb").rowsBetween(Window.unboundedPreceding, -1)
-    outer = totals.select(
+    across = Window.partitionBy("path").orderBy("sb")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    outer = groups.select(
         "path", "sb",
-        *[F.coalesce(F.sum(f"{c}_tot").over(across), F.lit(0)).alias(f"{c}_sb") for c in cols],
+        F.coalesce(F.sum("c_tot").over(earlier), F.lit(0)).alias("c_sb"),
+        F.coalesce(F.sum("b_tot").over(earlier), F.lit(0)).alias("b_sb"),
+        F.lead("first_head").over(across).alias("next_sb_head"),
     )
-    out = inner.join(outer, ["path", "sb"])
-    return out.select(
-        *meta.columns,
-        "sb",
-        *[(_c(f"{c}_in") + _c(f"{c}_sb")).cast("bigint").alias(f"{c}_before") for c in cols],
+    return inner.join(outer, ["path", "sb"]).select(
+        *s.columns,
+        (_c("c_in") + _c("c_sb")).cast("bigint").alias("n_chars_before"),
+        (_c("b_in") + _c("b_sb")).cast("bigint").alias("n_bytes_before"),
+        F.coalesce("next_head_in", "next_sb_head").alias("next_head"),
     )
 
 
 def _next_event(meta: DataFrame) -> DataFrame:
-    """Add ``next_evt``: the first tag (kind, global pos, block, straddles) after each block."""
+    """Add ``next_evt``: the first tag (kind, global pos, block, cut) after each block."""
     within = Window.partitionBy("path", "sb").orderBy("block_no").rowsBetween(
         1, Window.unboundedFollowing
     )
     inner = meta.withColumn("next_in", F.first("first_evt", ignorenulls=True).over(within))
-    firsts = (
-        meta.where(_c("first_evt").isNotNull())
-        .groupBy("path", "sb")
-        .agg(F.min_by("first_evt", "block_no").alias("sb_first"))
+    firsts = meta.groupBy("path", "sb").agg(
+        F.min(F.when(_c("first_evt").isNotNull(), F.struct("block_no", "first_evt"))).alias("f")
     )
     across = Window.partitionBy("path").orderBy("sb").rowsBetween(1, Window.unboundedFollowing)
-    # every group gets a row, even those without tags
-    groups = meta.select("path", "sb").distinct().join(firsts, ["path", "sb"], "left")
-    following = groups.select(
-        "path", "sb", F.first("sb_first", ignorenulls=True).over(across).alias("next_sb")
+    following = firsts.select(
+        "path", "sb", F.first("f.first_evt", ignorenulls=True).over(across).alias("next_sb")
     )
     return inner.join(following, ["path", "sb"]).withColumn(
         "next_evt", F.coalesce("next_in", "next_sb")
@@ -199,12 +208,7 @@ class DumpScan:
         return self._meta
 
     def _block_meta(self, s: DataFrame) -> DataFrame:
-        s = _exclusive_prefix(s, ["n_chars", "n_bytes"])
-        nxt = s.select(
-            "path", (_c("block_no") - 1).alias("block_no"),
-            _c("head").alias("next_head"),
-        )
-        s = s.join(nxt, ["path", "block_no"], "left")
+        s = _offsets_and_next_heads(s)
         # a tag that starts in this block's tail and ends in the next block's head
         joined = F.concat(_c("tail"), F.coalesce(_c("next_head"), F.lit("")))
         lt = F.length("tail")

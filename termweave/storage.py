@@ -79,6 +79,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back (lineage cut).
+
+    Cheaper than an RDD checkpoint for wide tables: columnar, compressed, and
+    later scans prune columns and push filters.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def input_signature(spark: SparkSession, path: str) -> str:
     """Names, sizes and modification times of the files under ``path``, to key stored results."""
     jvm = spark.sparkContext._jvm
