@@ -42,6 +42,21 @@ def current_pages(revisions: DataFrame) -> DataFrame:
     )
 
 
+def current_texts(revisions: DataFrame) -> DataFrame:
+    """(doc_id, text) of every page's current revision with non-empty text.
+
+    The same pages as ``corpus_pages(current_pages(...))``, but the aggregate
+    carries only the text, so the scan reads four columns.
+    """
+    latest = F.max_by(F.col("text"), revision_order())
+    return (
+        revisions.groupBy("page_id")
+        .agg(latest.alias("text"))
+        .where(non_empty("text"))
+        .select(F.col("page_id").alias("doc_id"), "text")
+    )
+
+
 def corpus_pages(current: DataFrame) -> DataFrame:
     """The pages the index is built from: current pages with non-empty text, as (doc_id, text)."""
     return current.where(non_empty("text")).select(

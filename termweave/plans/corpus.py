@@ -25,7 +25,7 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rv.corpus_pages(_current(spark, data_dir))
+    return rv.current_texts(_revisions(spark, data_dir))
 
 
 def _index(spark: SparkSession, data_dir: str, shared: bool = False) -> scoring.Index:
@@ -136,6 +136,15 @@ def label_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- searches and request logs ----------------------------------------------
 
+def search_stored_labels(spark: SparkSession, labels_path: str, keyword: str) -> DataFrame:
+    """Pages labelled ``keyword`` in a stored label table; the filter reaches the Parquet scan.
+
+    Stored builds sort labels by term, so row groups whose term range cannot
+    hold the keyword are skipped.
+    """
+    return spark.read.parquet(labels_path).where(F.col("term") == F.lit(keyword)).select("doc_id", "rank", "term")
+
+
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged keyword search answered from the labels."""
     return search.keyword_search(load(spark, data_dir, "search_requests"), _labels(spark, data_dir))
