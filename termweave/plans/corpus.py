@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave import storage
-from termweave.operators import logs, revisions as rv, scoring, search
+from termweave.operators import clustering, logs, revisions as rv, scoring, search
 from termweave.sources.tables import load
 
 
@@ -210,3 +210,8 @@ def top_requested_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         requests, current.where(F.col("text").isNotNull()).select("page_id", F.lit("").alias("text"))
     )
     return logs.top_found_pages(outcomes, current, 20)
+
+
+def page_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic clusters of the current pages: spherical k-means on tf-idf, rounds until no page moves."""
+    return clustering.spherical_kmeans(_index(spark, data_dir, shared=True).tf_idf, k=8)
