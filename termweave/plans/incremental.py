@@ -71,24 +71,60 @@ def _pending(days: list[str], applied: list[str], days_per_commit: int) -> list[
     return [todo[i: i + days_per_commit] for i in range(0, len(todo), days_per_commit)]
 
 
-def upsert_pages(log: storage.CommitLog, rows: DataFrame, keys: list[str]) -> None:
-    """Apply one batch of revision rows to the stored current-page table (skipped if committed)."""
+# Deltas written between two full rewrites of the current-page table.
+COMPACT_EVERY = 8
+
+
+def _base_version(spark: SparkSession, log: storage.CommitLog, n: int) -> int:
+    """The latest commit at or before ``n`` that wrote a full page table (0 if none)."""
+    while n > 0 and not storage.table_exists(spark, log.snapshot(n, "pages")):
+        n -= 1
+    return n
+
+
+def _current_with_deltas(spark: SparkSession, log: storage.CommitLog, n: int) -> tuple[DataFrame | None, int]:
+    base = _base_version(spark, log, n)
+    parts = [spark.read.parquet(log.snapshot(base, "pages"))] if base > 0 else []
+    parts += [spark.read.parquet(log.snapshot(i, "delta")) for i in range(base + 1, n + 1)]
+    if not parts:
+        return None, base
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    return merged, base
+
+
+def upsert_pages(log: storage.CommitLog, rows: DataFrame, keys: list[str],
+                 compact_every: int = COMPACT_EVERY) -> None:
+    """Apply one batch of revision rows to the stored current-page table (skipped if committed).
+
+    A commit writes only the batch's winning revisions as a delta, so its cost
+    follows the batch, not the table; every ``compact_every`` commits the
+    deltas are folded into a new full table. Readers take, per page, the
+    greatest (rev_ts, rev_id) over the last full table and later deltas.
+    """
     spark = rows.sparkSession
     n, applied = log.latest()
     if keys and all(k in applied for k in keys):
         return
     batch = _winners(rows)
-    if n > 0:
-        batch = _winners(spark.read.parquet(log.snapshot(n, "pages")).unionByName(batch))
-    batch.write.mode("overwrite").parquet(log.snapshot(n + 1, "pages"))
+    base = _base_version(spark, log, n)
+    if n == 0 or n + 1 - base >= compact_every:
+        current, _ = _current_with_deltas(spark, log, n)
+        full = batch if current is None else _winners(current.unionByName(batch))
+        full.write.mode("overwrite").parquet(log.snapshot(n + 1, "pages"))
+    else:
+        batch.write.mode("overwrite").parquet(log.snapshot(n + 1, "delta"))
     log.commit(n + 1, applied + keys)
 
 
 def stored_pages(spark: SparkSession, log: storage.CommitLog) -> DataFrame:
+    """The current-page table: the last full table merged with the deltas after it."""
     n, _ = log.latest()
-    if n == 0:
+    current, base = _current_with_deltas(spark, log, n)
+    if current is None:
         return spark.createDataFrame([], "page_id bigint, rev_id bigint, title string, ns int, rev_ts timestamp, text string")
-    return spark.read.parquet(log.snapshot(n, "pages"))
+    return current if base == n else _winners(current)
 
 
 def merge_batches(revisions: DataFrame, root: str, days_per_commit: int = 1) -> DataFrame:
