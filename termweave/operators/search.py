@@ -83,9 +83,17 @@ def label_popularity(labels: DataFrame, k: int = 100) -> DataFrame:
     counts = labels.where(non_empty("term")).groupBy("term").agg(
         F.count_distinct("doc_id").alias("n_pages")
     )
-    order = Window.orderBy(F.col("n_pages").desc(), F.col("term").asc())
-    return (
-        counts.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select(F.col("rank").cast("int").alias("rank"), "term", "n_pages")
+    return top_k(counts, [F.col("n_pages").desc(), F.col("term").asc()], k).select(
+        F.col("rank").cast("int").alias("rank"), "term", "n_pages"
     )
+
+
+def top_k(df: DataFrame, order: list, k: int) -> DataFrame:
+    """The first ``k`` rows of ``df`` in ``order`` with their rank 1..k.
+
+    ``orderBy().limit()`` runs as a per-partition top-k merged on at most k
+    rows per task, so no task sorts the whole input; only those rows are
+    ranked.
+    """
+    best = df.orderBy(*order).limit(k)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.functions.text import non_empty, tokens
 from termweave.operators import logs, scoring, sketches
-from termweave.operators.search import distinct_requests
+from termweave.operators.search import distinct_requests, top_k
 from termweave.plans.corpus import _corpus
 from termweave.sources.tables import load
 
@@ -46,9 +46,6 @@ def approx_top_search_keywords(spark: SparkSession, data_dir: str, k: int = 20)
     """Up to twenty most asked queries, from mergeable Misra-Gries summaries of the log."""
     asked = distinct_requests(load(spark, data_dir, "search_requests")).where(non_empty("query"))
     summary = sketches.heavy_hitters(asked, "query", 2000)
-    order = Window.orderBy(F.col("n_est").desc(), F.col("query").asc())
-    return (
-        summary.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select(F.col("rank").cast("int").alias("rank"), "query", F.col("n_est").cast("bigint").alias("n_est"))
+    return top_k(summary, [F.col("n_est").desc(), F.col("query").asc()], k).select(
+        F.col("rank").cast("int").alias("rank"), "query", F.col("n_est").cast("bigint").alias("n_est")
     )
