@@ -20,8 +20,9 @@ in one task:
    fragments of blocks (and whole blocks inside long records) are shuffled to
    stitch such records together, each group being one record.
 
-Blocks other than a file's last must hold at least six characters, so that a
-tag (at most seven characters) spans no more than two blocks.
+Blocks other than a file's last must hold at least as many characters as the
+longest tag minus one (six for ``</page>``), so a tag spans at most two blocks.
+Other record tags can be given (``Tags``), e.g. ``<doc>`` / ``</doc>``.
 
 A record is a span from a literal ``<page>`` to the first following
 ``</page>`` with no other ``<page>`` inside. Bytes between records, unclosed
@@ -38,8 +39,6 @@ from termweave.storage import cut_lineage
 
 START_TAG = "<page>"
 END_TAG = "</page>"
-# Zero-width split point before every start or end tag.
-TAG_SPLIT = "(?=</?page>)"
 START, END = 1, 2
 # Consecutive blocks per group in the two-level scans.
 SUPERBLOCK = 1024
@@ -51,14 +50,35 @@ def _c(name: str) -> Column:
     return F.col(name)
 
 
-def _block_pieces(blocks: DataFrame) -> DataFrame:
+class Tags:
+    """The literal start and end tag of a record.
+
+    Tags match case-sensitively and as written (``<page x="1">`` is no
+    ``<page>``). They must differ and neither may begin the other. ``edge`` is
+    the longest tag length minus one: the most characters of a tag that one
+    block can hold when the tag runs into the next block.
+    """
+
+    def __init__(self, start: str = START_TAG, end: str = END_TAG):
+        if not start or not end or start.startswith(end) or end.startswith(start):
+            raise ValueError("start and end tags must be non-empty and neither may begin the other")
+        self.start, self.end = start, end
+        # zero-width split point before every start or end tag (quoted literally)
+        self.split = "(?=\\Q" + start + "\\E|\\Q" + end + "\\E)"
+        self.edge = max(len(start), len(end)) - 1
+
+
+PAGE_TAGS = Tags()
+
+
+def _block_pieces(blocks: DataFrame, tags: Tags) -> DataFrame:
     """Per block: its pieces (split before each tag), their kinds and local char/byte starts."""
-    pieces = F.split(_c("data"), TAG_SPLIT, -1)
+    pieces = F.split(_c("data"), tags.split, -1)
 
     def kind(p: Column) -> Column:
         return (
-            F.when(p.startswith(START_TAG), F.lit(START))
-            .when(p.startswith(END_TAG), F.lit(END))
+            F.when(p.startswith(tags.start), F.lit(START))
+            .when(p.startswith(tags.end), F.lit(END))
             .otherwise(F.lit(0))
         )
 
@@ -80,7 +100,7 @@ def _block_pieces(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _local_records(pieced: DataFrame) -> DataFrame:
+def _local_records(pieced: DataFrame, tags: Tags) -> DataFrame:
     """Records whose start and end tag both lie wholly inside one block, with local positions."""
     n = F.size("pieces")
     idx = F.filter(
@@ -92,7 +112,7 @@ def _local_records(pieced: DataFrame) -> DataFrame:
         lambda i: F.struct(
             F.get(_c("cstart"), i).alias("local_char"),
             F.get(_c("bstart"), i).alias("local_byte"),
-            F.concat(F.get(_c("pieces"), i), F.lit(END_TAG)).alias("record"),
+            F.concat(F.get(_c("pieces"), i), F.lit(tags.end)).alias("record"),
         ),
     )
     return pieced.select("path", "block_no", F.explode(found).alias("r")).select(
@@ -100,7 +120,7 @@ def _local_records(pieced: DataFrame) -> DataFrame:
     )
 
 
-def _summaries(pieced: DataFrame) -> DataFrame:
+def _summaries(pieced: DataFrame, tags: Tags) -> DataFrame:
     """One small row per block: lengths, edges and its first / last in-block tag."""
     events = F.filter(
         F.sequence(F.lit(0), F.size("pieces") - 1), lambda i: F.get(_c("kinds"), i) > 0
@@ -109,14 +129,15 @@ def _summaries(pieced: DataFrame) -> DataFrame:
     last_i = F.get(events, F.size(events) - 1)
 
     def tag_len(k: Column) -> Column:
-        return F.when(k == START, F.lit(len(START_TAG))).otherwise(F.lit(len(END_TAG)))
+        return F.when(k == START, F.lit(len(tags.start))).otherwise(F.lit(len(tags.end)))
+
     data = _c("data")
     return pieced.select(
         "path", "block_no",
         F.length(data).cast("bigint").alias("n_chars"),
         F.octet_length(data).cast("bigint").alias("n_bytes"),
-        F.substring(data, 1, 6).alias("head"),
-        F.expr("substring(data, greatest(length(data) - 5, 1))").alias("tail"),
+        F.substring(data, 1, tags.edge).alias("head"),
+        F.substring(data, F.greatest(F.length(data) - tags.edge + 1, F.lit(1)), tags.edge).alias("tail"),
         F.get(_c("kinds"), first_i).alias("first_kind"),
         F.get(_c("cstart"), first_i).alias("first_pos"),
         F.get(_c("kinds"), last_i).alias("last_kind"),
@@ -188,9 +209,10 @@ def _next_event(meta: DataFrame) -> DataFrame:
 class DumpScan:
     """The record scan of a ``dump_blocks`` table; attributes are lazy DataFrames."""
 
-    def __init__(self, blocks: DataFrame):
+    def __init__(self, blocks: DataFrame, tags: Tags = PAGE_TAGS):
+        self.tags = tags
         self.blocks = blocks.select("path", "block_no", "data")
-        self._pieced = _block_pieces(self.blocks)
+        self._pieced = _block_pieces(self.blocks, tags)
         self._meta: DataFrame | None = None
 
     # -- block summaries -----------------------------------------------------
@@ -203,7 +225,7 @@ class DumpScan:
         instead of re-splitting the block data for every use.
         """
         if self._meta is None:
-            summaries = cut_lineage(_summaries(self._pieced))
+            summaries = cut_lineage(_summaries(self._pieced, self.tags))
             self._meta = cut_lineage(self._block_meta(summaries))
         return self._meta
 
@@ -215,11 +237,11 @@ class DumpScan:
 
         def straddle(tag: str) -> Column:
             from_pos = F.greatest(lt - len(tag) + 2, F.lit(1))
-            found = F.instr(F.substring(joined, from_pos, 64), tag)
+            found = F.instr(F.substring(joined, from_pos, 2 * self.tags.edge + 2), tag)
             q = from_pos + found - 1
             return F.when((found > 0) & (q <= lt) & _c("next_head").isNotNull(), q)
 
-        q_start, q_end = straddle(START_TAG), straddle(END_TAG)
+        q_start, q_end = straddle(self.tags.start), straddle(self.tags.end)
         s = s.withColumn(
             "straddle",
             F.when(q_start.isNotNull(), F.struct(F.lit(START).alias("kind"), (_c("n_chars") - lt + q_start - 1).alias("pos")))
@@ -255,15 +277,18 @@ class DumpScan:
                 F.lit(False).alias("cut"),
             ),
         )
-        s = s.withColumn("first_evt", F.coalesce(in_first, straddle_evt)).withColumn(
-            "last_evt", F.coalesce(straddle_evt, in_last)
+        s = (
+            s.withColumn("first_evt", F.coalesce(in_first, straddle_evt))
+            .withColumn("last_evt", F.coalesce(straddle_evt, in_last))
+            .withColumn("last_in", in_last)
+            .withColumn("cut_evt", straddle_evt)
         )
         return _next_event(s)
 
     # -- records ---------------------------------------------------------------
 
     def local_records(self) -> DataFrame:
-        return _local_records(self._pieced)
+        return _local_records(self._pieced, self.tags)
 
     def _fragments(self) -> DataFrame:
         """Edge fragments of every block that a record crossing blocks may need."""
@@ -277,9 +302,10 @@ class DumpScan:
         first_kind, first_pos = F.get(_c("kinds"), first_i), F.get(_c("cstart"), first_i)
         last_kind, last_pos = F.get(_c("kinds"), last_i), F.get(_c("cstart"), last_i)
         n = F.length(data)
-        p_end = F.when(first_kind == END, first_pos + len(END_TAG)).otherwise(F.least(first_pos, F.lit(6)))
+        edge, end_len = self.tags.edge, len(self.tags.end)
+        p_end = F.when(first_kind == END, first_pos + end_len).otherwise(F.least(first_pos, F.lit(edge)))
         q_lo = F.when(last_kind == START, last_pos).otherwise(
-            F.greatest(last_pos + len(END_TAG), n - 6, F.lit(0))
+            F.greatest(last_pos + end_len, n - edge, F.lit(0))
         )
         whole = F.array(F.struct(F.lit(0).cast("bigint").alias("lo"), data.alias("frag")))
         edges = F.array(
@@ -292,19 +318,32 @@ class DumpScan:
         )
 
     def crossing_spans(self, meta: DataFrame | None = None) -> DataFrame:
-        """Records that cross block boundaries: (path, start block, global start, end block, global end)."""
+        """Records that cross block boundaries: (path, start block, global start, end block, global end).
+
+        A block opens such a record in two ways: its last tag is a start tag
+        (possibly cut by the block's end) and the next tag in the file is an end
+        tag; or its last whole tag is a start tag directly followed by an end
+        tag that the block's end cuts.
+        """
         meta = meta if meta is not None else self.block_meta()
-        last, nxt = _c("last_evt"), _c("next_evt")
-        spans = meta.where(
-            (last.kind == START) & nxt.isNotNull() & (nxt.kind == END)
-        ).select(
+        last_in, cut, nxt = _c("last_in"), _c("cut_evt"), _c("next_evt")
+        end_len = len(self.tags.end)
+        opened = F.when(cut.kind == START, cut).when(cut.isNull() & (last_in.kind == START), last_in)
+        to_next = meta.where(opened.isNotNull() & nxt.isNotNull() & (nxt.kind == END)).select(
             "path",
             _c("block_no").alias("first_block"),
-            last.pos.alias("start"),
-            (nxt.pos + len(END_TAG)).alias("stop"),
+            opened.pos.alias("start"),
+            (nxt.pos + end_len).alias("stop"),
             (nxt.block_no + F.when(nxt.cut, 1).otherwise(0)).alias("last_block"),
         )
-        return spans
+        closed_by_cut = meta.where((cut.kind == END) & (last_in.kind == START)).select(
+            "path",
+            _c("block_no").alias("first_block"),
+            last_in.pos.alias("start"),
+            (cut.pos + end_len).alias("stop"),
+            (_c("block_no") + 1).alias("last_block"),
+        )
+        return to_next.unionByName(closed_by_cut)
 
     def crossing_records(self, meta: DataFrame | None = None) -> DataFrame:
         """Stitch each crossing record from the fragments of the blocks it covers."""
@@ -364,11 +403,11 @@ class DumpScan:
         )
 
 
-def scan_records(blocks: DataFrame) -> DataFrame:
-    """(path, record) for every page record of the dump files."""
-    return DumpScan(blocks).records().select("path", "record")
+def scan_records(blocks: DataFrame, start: str = START_TAG, end: str = END_TAG) -> DataFrame:
+    """(path, record) for every record of the files, from ``start`` to the first ``end`` after it."""
+    return DumpScan(blocks, Tags(start, end)).records().select("path", "record")
 
 
-def record_offsets(blocks: DataFrame) -> DataFrame:
-    """(path, record_offset, record) for every page record."""
-    return DumpScan(blocks).records_with_offsets().select("path", "record_offset", "record")
+def record_offsets(blocks: DataFrame, start: str = START_TAG, end: str = END_TAG) -> DataFrame:
+    """(path, record_offset, record) for every record, with the byte offset of its start tag."""
+    return DumpScan(blocks, Tags(start, end)).records_with_offsets().select("path", "record_offset", "record")

@@ -193,3 +193,51 @@ def test_stage_files_round_trip(spark, golden, tmp_path):
     assert back == {(r["doc_id"], r["term"]): r["tf"] for r in golden.term_frequency.collect()}
     with pytest.raises(Exception):
         stages.write_stage(stages.scored_lines(golden.term_frequency, "tf"), out, "tf")
+
+
+DOCS = "head</doc>\n<doc>a</doc><doc>b<doc>c</doc>\n<doc>ü</doc><doc>open"
+
+
+@pytest.mark.parametrize("size", [5, 6, 9, 100])
+def test_other_record_tags(spark, size, tmp_path):
+    from termweave.sources import dump, dump_files
+
+    want = [("<doc>a</doc>", 11), ("<doc>c</doc>", 29), ("<doc>ü</doc>", 42)]
+    got = dump.record_offsets(_blocks(spark, DOCS, size), "<doc>", "</doc>").orderBy("record_offset").collect()
+    assert [(r["record"], r["record_offset"]) for r in got] == want
+    path = tmp_path / "docs.txt"
+    path.write_text(DOCS, encoding="utf-8")
+    files = dump_files.record_file_offsets(spark, str(path), "<doc>", "</doc>").orderBy("record_offset").collect()
+    assert [(r["record"], r["record_offset"]) for r in files] == want
+
+
+def _brute_records(text: str, start: str, end: str) -> list[tuple[int, str]]:
+    out, i = [], 0
+    while True:
+        s = text.find(start, i)
+        if s < 0:
+            return out
+        e = text.find(end, s)
+        if e < 0:
+            return out
+        nxt = text.find(start, s + 1)
+        if nxt != -1 and nxt < e:
+            i = nxt
+            continue
+        out.append((len(text[:s].encode("utf-8")), text[s: e + len(end)]))
+        i = e + len(end)
+
+
+def test_every_block_size_gives_the_same_records(spark):
+    text = DUMP + OFFSETS + "<page>é</page><page></page><page>x</page></page><page>y</page>"
+    rows = []
+    for size in range(6, 61):
+        for i, p in enumerate(range(0, len(text), size)):
+            rows.append((f"size-{size:02d}", i, text[p: p + size]))
+    blocks = spark.createDataFrame(rows, "path string, block_no long, data string")
+    got = {}
+    for r in DumpScan(blocks).records_with_offsets().collect():
+        got.setdefault(r["path"], []).append((r["record_offset"], r["record"]))
+    want = _brute_records(text, "<page>", "</page>")
+    for size in range(6, 61):
+        assert sorted(got.get(f"size-{size:02d}", [])) == want, size
