@@ -241,3 +241,24 @@ def test_every_block_size_gives_the_same_records(spark):
     want = _brute_records(text, "<page>", "</page>")
     for size in range(6, 61):
         assert sorted(got.get(f"size-{size:02d}", [])) == want, size
+
+
+def test_random_tag_soup_at_random_block_sizes(spark):
+    import random
+
+    rng = random.Random(20270109)
+    pieces = ["<page>", "</page>", "<pa", "ge>", "</pa", "<", "/", ">", "x", "é", "\n", "\r\n", "<<page>"]
+    texts, rows = {}, []
+    for n in range(60):
+        text = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 80)))
+        size = rng.randint(6, 24)
+        path = f"soup-{n:02d}"
+        texts[path] = text
+        for i, p in enumerate(range(0, len(text), size)):
+            rows.append((path, i, text[p: p + size]))
+    blocks = spark.createDataFrame(rows, "path string, block_no long, data string")
+    got = {}
+    for r in DumpScan(blocks).records_with_offsets().collect():
+        got.setdefault(r["path"], []).append((r["record_offset"], r["record"]))
+    for path, text in texts.items():
+        assert sorted(got.get(path, [])) == _brute_records(text, "<page>", "</page>"), (path, text)
