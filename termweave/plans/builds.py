@@ -65,15 +65,12 @@ def build_index_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return built["labels"].select("doc_id", "rank", "term", "tfidf")
 
 
-def export_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current pages' index as the five stage folders of the original tool chain.
+def write_stage_files(pages: DataFrame, built: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write the five stage folders (counts, tf, df, tfidf, labels) of an index under ``out``.
 
-    Returns one row per written line: (kind, key, rank, value, term).
+    Returns one row per written line: (kind, key, rank, value, term). Every
+    folder is refused if it exists already.
     """
-    root = _root(spark, "feed-index", data_dir, "revisions")
-    current = storage.store(rv.current_pages(load(spark, data_dir, "revisions")), os.path.join(root, "current_pages"))
-    pages = rv.corpus_pages(current)
-    built = store_index(pages, root)
     counts = scoring.page_word_counts(pages)
     slots = scoring.label_slots(built["tfidf"], built["labels"])
     lines = {
@@ -83,22 +80,27 @@ def export_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "tfidf": stages.scored_lines(built["tfidf"], "tfidf"),
         "labels": stages.label_lines(slots),
     }
-    out = storage.scratch_path(spark, "stage-files")
     for kind, df in lines.items():
         stages.write_stage(df, os.path.join(out, kind), kind)
-    rows = [
-        lines["counts"].select(F.lit("counts").alias("kind"), "key", F.lit(None).cast("int").alias("rank"),
-                               F.col("value").cast("double").alias("value"), F.lit(None).cast("string").alias("term")),
-        lines["tf"].select(F.lit("tf").alias("kind"), "key", F.lit(None).cast("int").alias("rank"),
-                           F.col("value").cast("double").alias("value"), F.lit(None).cast("string").alias("term")),
-        lines["df"].select(F.lit("df").alias("kind"), "key", F.lit(None).cast("int").alias("rank"),
-                           F.col("value").cast("double").alias("value"), F.lit(None).cast("string").alias("term")),
-        lines["tfidf"].select(F.lit("tfidf").alias("kind"), "key", F.lit(None).cast("int").alias("rank"),
-                              F.col("value").cast("double").alias("value"), F.lit(None).cast("string").alias("term")),
-        lines["labels"].select(F.lit("labels").alias("kind"), "key", F.col("rank").cast("int").alias("rank"),
-                               F.lit(None).cast("double").alias("value"), F.col("value").alias("term")),
-    ]
-    result = rows[0]
-    for r in rows[1:]:
-        result = result.unionByName(r)
-    return result
+    no_rank, no_term = F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("term")
+    result = None
+    for kind in ("counts", "tf", "df", "tfidf"):
+        part = lines[kind].select(
+            F.lit(kind).alias("kind"), "key", no_rank, F.col("value").cast("double").alias("value"), no_term
+        )
+        result = part if result is None else result.unionByName(part)
+    return result.unionByName(
+        lines["labels"].select(
+            F.lit("labels").alias("kind"), "key", F.col("rank").cast("int").alias("rank"),
+            F.lit(None).cast("double").alias("value"), F.col("value").alias("term"),
+        )
+    )
+
+
+def export_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current pages' index as the five stage folders of the original tool chain."""
+    root = _root(spark, "feed-index", data_dir, "revisions")
+    current = storage.store(rv.current_pages(load(spark, data_dir, "revisions")), os.path.join(root, "current_pages"))
+    pages = rv.corpus_pages(current)
+    built = store_index(pages, root)
+    return write_stage_files(pages, built, storage.scratch_path(spark, "stage-files"))
