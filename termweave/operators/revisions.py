@@ -29,16 +29,17 @@ def current_pages(revisions: DataFrame) -> DataFrame:
 
     Late rows count by rev_ts, whatever their arrival. The text may be null or empty.
     """
-    latest = F.max_by(
-        F.struct("rev_id", "title", "ns", "rev_ts", "text"), revision_order()
-    )
-    return (
+    latest = (
         revisions.groupBy("page_id")
-        .agg(latest.alias("cur"), F.count_distinct("rev_id").alias("n_revisions"))
-        .select(
-            "page_id", "cur.rev_id", "cur.title", "cur.ns", "cur.rev_ts", "cur.text",
-            "n_revisions",
-        )
+        .agg(F.max_by(F.struct("rev_id", "title", "ns", "rev_ts", "text"), revision_order()).alias("cur"))
+    )
+    # Counted apart: a distinct count in the same aggregate would first shuffle
+    # every revision (with its text) by (page_id, rev_id); this way texts are
+    # reduced to one per page and task before the shuffle, and the count reads
+    # two narrow columns.
+    counts = revisions.groupBy("page_id").agg(F.count_distinct("rev_id").alias("n_revisions"))
+    return latest.join(counts, "page_id").select(
+        "page_id", "cur.rev_id", "cur.title", "cur.ns", "cur.rev_ts", "cur.text", "n_revisions",
     )
 
 
@@ -105,8 +106,9 @@ def checksum_status(text: Column | str = "text", sha1: Column | str = "sha1") ->
 
 def verify_revision_checksums(revisions: DataFrame) -> DataFrame:
     """Checksum status of every distinct revision."""
-    distinct = revisions.dropDuplicates(["rev_id"])
-    return distinct.select("rev_id", "page_id", checksum_status().alias("status"))
+    # Copies of a revision are identical, so the status is computed on every row
+    # first and only (rev_id, page_id, status) is shuffled to drop the copies.
+    return revisions.select("rev_id", "page_id", checksum_status().alias("status")).dropDuplicates(["rev_id"])
 
 
 def revision_is_valid() -> Column:
