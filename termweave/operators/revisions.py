@@ -43,6 +43,18 @@ def current_pages(revisions: DataFrame) -> DataFrame:
     )
 
 
+def latest_values(revisions: DataFrame, **values: Column) -> DataFrame:
+    """(page_id, name...) with each expression evaluated on the page's current revision.
+
+    Only the named expressions travel through the aggregate, so a job that
+    needs titles, or only whether a text exists, shuffles no page text.
+    """
+    picked = F.max_by(F.struct(*[v.alias(k) for k, v in values.items()]), revision_order())
+    return revisions.groupBy("page_id").agg(picked.alias("cur")).select(
+        "page_id", *[F.col(f"cur.{k}").alias(k) for k in values]
+    )
+
+
 def current_texts(revisions: DataFrame) -> DataFrame:
     """(doc_id, text) of every page's current revision with non-empty text.
 

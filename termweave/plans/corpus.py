@@ -153,7 +153,7 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search hits with the title and current revision of each page found."""
     hits = keyword_search(spark, data_dir)
-    current = _current(spark, data_dir).select(
+    current = rv.latest_values(_revisions(spark, data_dir), title=F.col("title"), rev_id=F.col("rev_id")).select(
         F.col("page_id").alias("doc_id"), "title", "rev_id"
     )
     return hits.join(current, "doc_id", "inner").select(
@@ -186,7 +186,15 @@ def ranked_term_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _current(spark, data_dir).where(F.col("text").isNotNull()).select("page_id", "text")
+    return rv.latest_values(_revisions(spark, data_dir), text=F.col("text")).where(F.col("text").isNotNull())
+
+
+def _pages_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(page_id, text, title) where text is '' for every current page with a text; no text is shuffled."""
+    latest = rv.latest_values(
+        _revisions(spark, data_dir), has_text=F.col("text").isNotNull(), title=F.col("title")
+    )
+    return latest.where("has_text").select("page_id", F.lit("").alias("text"), "title")
 
 
 def page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,19 +205,16 @@ def page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_request_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of page requests found and not found."""
     requests = load(spark, data_dir, "page_requests")
-    outcomes = search.page_lookup(requests, _page_texts(spark, data_dir).select(
-        "page_id", F.lit("").alias("text")))
+    outcomes = search.page_lookup(requests, _pages_with_text(spark, data_dir).select("page_id", "text"))
     return logs.page_request_outcomes(requests, outcomes)
 
 
 def top_requested_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most requested pages that were found, with their titles."""
     requests = load(spark, data_dir, "page_requests")
-    current = _current(spark, data_dir)
-    outcomes = search.page_lookup(
-        requests, current.where(F.col("text").isNotNull()).select("page_id", F.lit("").alias("text"))
-    )
-    return logs.top_found_pages(outcomes, current, 20)
+    pages = _pages_with_text(spark, data_dir)
+    outcomes = search.page_lookup(requests, pages.select("page_id", "text"))
+    return logs.top_found_pages(outcomes, pages.select("page_id", "title"), 20)
 
 
 def page_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
