@@ -75,23 +75,15 @@ def _pending(days: list[str], applied: list[str], days_per_commit: int) -> list[
 COMPACT_EVERY = 8
 
 
-def _base_version(spark: SparkSession, log: storage.CommitLog, n: int) -> int:
-    """The latest commit at or before ``n`` that wrote a full page table (0 if none)."""
-    while n > 0 and not storage.table_exists(spark, log.snapshot(n, "pages")):
-        n -= 1
-    return n
-
-
 def _current_with_deltas(spark: SparkSession, log: storage.CommitLog, n: int) -> tuple[DataFrame | None, int]:
-    base = _base_version(spark, log, n)
-    parts = [spark.read.parquet(log.snapshot(base, "pages"))] if base > 0 else []
-    parts += [spark.read.parquet(log.snapshot(i, "delta")) for i in range(base + 1, n + 1)]
-    if not parts:
-        return None, base
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
-    return merged, base
+    """The union of the last full page table and later deltas, and how many tables that is."""
+    paths = log.tables_since_base(n)
+    if not paths:
+        return None, 0
+    merged = spark.read.parquet(paths[0])
+    for path in paths[1:]:
+        merged = merged.unionByName(spark.read.parquet(path))
+    return merged, len(paths)
 
 
 def upsert_pages(log: storage.CommitLog, rows: DataFrame, keys: list[str],
@@ -108,9 +100,8 @@ def upsert_pages(log: storage.CommitLog, rows: DataFrame, keys: list[str],
     if keys and all(k in applied for k in keys):
         return
     batch = _winners(rows)
-    base = _base_version(spark, log, n)
-    if n == 0 or n + 1 - base >= compact_every:
-        current, _ = _current_with_deltas(spark, log, n)
+    current, n_tables = _current_with_deltas(spark, log, n)
+    if current is None or n_tables >= compact_every:
         full = batch if current is None else _winners(current.unionByName(batch))
         full.write.mode("overwrite").parquet(log.snapshot(n + 1, "pages"))
     else:
@@ -121,10 +112,10 @@ def upsert_pages(log: storage.CommitLog, rows: DataFrame, keys: list[str],
 def stored_pages(spark: SparkSession, log: storage.CommitLog) -> DataFrame:
     """The current-page table: the last full table merged with the deltas after it."""
     n, _ = log.latest()
-    current, base = _current_with_deltas(spark, log, n)
+    current, n_tables = _current_with_deltas(spark, log, n)
     if current is None:
         return spark.createDataFrame([], "page_id bigint, rev_id bigint, title string, ns int, rev_ts timestamp, text string")
-    return current if base == n else _winners(current)
+    return current if n_tables == 1 else _winners(current)
 
 
 def merge_batches(revisions: DataFrame, root: str, days_per_commit: int = 1) -> DataFrame:

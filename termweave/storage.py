@@ -153,5 +153,13 @@ class CommitLog:
     def snapshot(self, n: int, name: str) -> str:
         return os.path.join(self.root, f"v{n:08d}", name)
 
+    def tables_since_base(self, n: int, base: str = "pages", delta: str = "delta") -> list[str]:
+        """Paths of the last full ``base`` table at or before commit ``n`` and of the deltas after it."""
+        b = n
+        while b > 0 and not table_exists(self.spark, self.snapshot(b, base)):
+            b -= 1
+        paths = [self.snapshot(b, base)] if b > 0 else []
+        return paths + [self.snapshot(i, delta) for i in range(b + 1, n + 1)]
+
     def commit(self, n: int, applied: list[str]) -> None:
         write_text_file(self.spark, os.path.join(self.root, "_commits", f"{n:08d}"), "\n".join(applied) + "\n")
