@@ -1,5 +1,7 @@
 """Every corpus and search job agrees with its reference SQL on the sf0.01 tables."""
 
+import os
+
 import pytest
 
 from termweave.plans import corpus, corpus_sql
@@ -16,13 +18,15 @@ JOBS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    return path, duck(path)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_matches_reference_sql(spark, sf001, con, name):
-    result = getattr(corpus, name)(spark, sf001)
+def test_matches_reference_sql(spark, folder, name):
+    path, con = folder
+    result = getattr(corpus, name)(spark, path)
     expected = con.execute(getattr(corpus_sql, name.upper())).df()
     assert_same_rows(result, expected)
