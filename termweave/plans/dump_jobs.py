@@ -146,18 +146,10 @@ def page_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One folder per page id holding 'id TAB text'; ids with a tab or line break are rejected."""
     pages = dp.smallest_text_per_page(valid_dump_pages(spark, data_dir))
-    bad_id = F.col("doc_id").rlike("[\t\r\n]")
     out = storage.scratch_path(spark, "exported-pages")
     table = storage.store(pages, os.path.join(out, "table"))
-    storage.store(table.where(bad_id), os.path.join(out, "rejected"))
-    (
-        table.where(~bad_id)
-        .repartition("doc_id")
-        .select("doc_id", F.concat_ws("\t", "doc_id", "text").alias("value"))
-        .write.mode("errorifexists")
-        .partitionBy("doc_id")
-        .text(os.path.join(out, "pages"))
-    )
+    rejected = stages.export_pages(table, os.path.join(out, "pages"))
+    storage.store(rejected, os.path.join(out, "rejected"))
     return table
 
 
@@ -169,13 +161,7 @@ def _locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def offset_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte offset and length of every valid page text in its file; also written as offset lines."""
     locs = storage.store(_locations(spark, data_dir), storage.scratch_path(spark, "offsets-table"))
-    (
-        stages.offset_lines(locs)
-        .orderBy("path", "byte_offset")
-        .select("value")
-        .write.mode("errorifexists")
-        .text(storage.scratch_path(spark, "offsets-stage"))
-    )
+    stages.write_offsets(locs, storage.scratch_path(spark, "offsets-stage"))
     return locs.select("path", "byte_offset", "doc_id", "byte_length")
 
 

@@ -233,3 +233,33 @@ def offset_lines(locations: DataFrame) -> DataFrame:
             "id>%s:%d %d", F.col("doc_id"), F.col("byte_offset") * 4, F.col("byte_length") * 4
         ).alias("value"),
     )
+
+
+def write_offsets(locations: DataFrame, path: str) -> None:
+    """Write one 'id>ID:OFFSET LENGTH' line per located text, in file order; refuse an existing folder."""
+    (
+        offset_lines(locations)
+        .orderBy("path", "byte_offset")
+        .select("value")
+        .write.mode("errorifexists")
+        .text(path)
+    )
+
+
+def export_pages(pages: DataFrame, path: str) -> DataFrame:
+    """Write one folder per page id (``doc_id=<id>``) holding 'id TAB text'; return the rejected ids.
+
+    ``pages`` has one row per doc_id. Ids containing a tab or line break
+    cannot be written as a line and are returned instead. Rows are
+    hash-partitioned by id first, so each task opens one writer per id it owns.
+    """
+    bad_id = F.col("doc_id").rlike("[\t\r\n]")
+    (
+        pages.where(~bad_id)
+        .repartition("doc_id")
+        .select("doc_id", F.concat_ws("\t", "doc_id", "text").alias("value"))
+        .write.mode("errorifexists")
+        .partitionBy("doc_id")
+        .text(path)
+    )
+    return pages.where(bad_id)

@@ -262,3 +262,19 @@ def test_random_tag_soup_at_random_block_sizes(spark):
         got.setdefault(r["path"], []).append((r["record_offset"], r["record"]))
     for path, text in texts.items():
         assert sorted(got.get(path, [])) == _brute_records(text, "<page>", "</page>"), (path, text)
+
+
+def test_export_pages_and_offset_lines(spark, tmp_path):
+    # made-up pages, one with a tab in its id, for the test
+    pages = spark.createDataFrame([("1", "a\nb"), ("2", "ü"), ("x\ty", "bad")], "doc_id string, text string")
+    rejected = stages.export_pages(pages, str(tmp_path / "pages"))
+    assert [r["doc_id"] for r in rejected.collect()] == ["x\ty"]
+    one = (tmp_path / "pages" / "doc_id=1").glob("part-*")
+    assert "".join(p.read_text(encoding="utf-8") for p in one) == "1\ta\nb\n"
+    locs = spark.createDataFrame(
+        [("f", 67, "2", 5), ("f", 24, "1", 3)], "path string, byte_offset long, doc_id string, byte_length long"
+    )
+    stages.write_offsets(locs, str(tmp_path / "offsets"))
+    assert [r["value"] for r in spark.read.text(str(tmp_path / "offsets")).collect()] == ["id>1:96 12", "id>2:268 20"]
+    with pytest.raises(Exception):
+        stages.write_offsets(locs, str(tmp_path / "offsets"))
