@@ -7,7 +7,6 @@ are kept apart in a quarantine table instead of failing the job.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -43,8 +43,6 @@ START, END = 1, 2
 # Consecutive blocks per group in the two-level scans.
 SUPERBLOCK = 1024
 
-RECORD_COLUMNS = ["path", "block_no", "local_char", "local_byte", "record"]
-
 
 def _c(name: str) -> Column:
     return F.col(name)

@@ -31,7 +31,7 @@ CORPUS_SIZE_KEY = "0pages"
 def stage_kind(path: Column | str = "path") -> Column:
     """'tf', 'df', 'tfidf' or 'labels' from a path ending '<kind>/part-r-00000', else null."""
     path = F.col(path) if isinstance(path, str) else path
-    kind = F.regexp_extract(path, r"(?:^|/)(tf|df|tfidf|labels)/part-r-00000$", 1)
+    kind = F.regexp_extract(path, "(?:^|/)(" + "|".join(STAGE_KINDS) + ")/" + PART_FILE + "$", 1)
     return F.when(kind != "", kind)
 
 
