@@ -149,8 +149,10 @@ def update_index_batch(log: storage.CommitLog, rows: DataFrame, keys: list[str],
     if keys and all(key in applied for key in keys):
         return
     incoming = _winners(rows)
+    stored, n_tables = _current_with_deltas(spark, log, n)
     if n > 0:
-        current = spark.read.parquet(log.snapshot(n, "pages"))
+        # only the current versions of the pages in this batch are needed
+        current = _winners(stored.join(incoming.select("page_id"), "page_id", "left_semi"))
         postings = spark.read.parquet(log.snapshot(n, "term_counts"))
         df = spark.read.parquet(log.snapshot(n, "df"))
         n_docs = spark.read.parquet(log.snapshot(n, "corpus_size"))
@@ -164,11 +166,13 @@ def update_index_batch(log: storage.CommitLog, rows: DataFrame, keys: list[str],
         F.col("old_order").isNull() | (rv.revision_order() > F.col("old_order"))
     )
     changed = storage.cut_lineage(changed)
-    (
-        current.join(changed.select("page_id"), "page_id", "left_anti")
-        .unionByName(changed.select(*PAGE_COLUMNS))
-        .write.mode("overwrite").parquet(log.snapshot(n + 1, "pages"))
-    )
+    # pages: the changed ones as a delta, folded into a full table every few commits
+    if stored is None or n_tables >= COMPACT_EVERY:
+        full = changed.select(*PAGE_COLUMNS) if stored is None else _winners(
+            stored.unionByName(changed.select(*PAGE_COLUMNS)))
+        full.write.mode("overwrite").parquet(log.snapshot(n + 1, "pages"))
+    else:
+        changed.select(*PAGE_COLUMNS).write.mode("overwrite").parquet(log.snapshot(n + 1, "delta"))
     fresh = changed.where(non_empty("text")).select(F.col("page_id").alias("doc_id"), "text")
     added = scoring.term_counts(fresh)
     touched = changed.select(F.col("page_id").alias("doc_id"))
