@@ -211,6 +211,11 @@ class DumpScan:
         self.tags = tags
         self.blocks = blocks.select("path", "block_no", "data")
         self._pieced = _block_pieces(self.blocks, tags)
+        # A block table stored as fewer row groups than there are cores would
+        # leave per-record work (extraction, tokenizing) in a few tasks; then,
+        # and only then, the in-block records are spread once after the split.
+        cores = blocks.sparkSession.sparkContext.defaultParallelism
+        self._spread = cores if self.blocks.rdd.getNumPartitions() < cores else None
         self._meta: DataFrame | None = None
 
     # -- block summaries -----------------------------------------------------
@@ -286,7 +291,8 @@ class DumpScan:
     # -- records ---------------------------------------------------------------
 
     def local_records(self) -> DataFrame:
-        return _local_records(self._pieced, self.tags)
+        records = _local_records(self._pieced, self.tags)
+        return records.repartition(self._spread) if self._spread else records
 
     def _fragments(self) -> DataFrame:
         """Edge fragments of every block that a record crossing blocks may need."""
