@@ -136,6 +136,36 @@ def merge_revision_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "rev_id", "rev_ts", "title", "text")
 
 
+def _stored_postings(spark: SparkSession, log: storage.CommitLog, n: int) -> tuple[DataFrame | None, int]:
+    """Term counts after commit ``n``: the last full table, with pages re-counted later replaced.
+
+    Each delta holds the new counts of the pages a commit changed and the ids
+    of those pages (a page whose new text has no token has ids but no counts);
+    for every page the newest version wins. Returns the table and how many
+    stored tables it reads.
+    """
+    b = n
+    while b > 0 and not storage.table_exists(spark, log.snapshot(b, "term_counts")):
+        b -= 1
+    if b == 0:
+        return None, 0
+    base = spark.read.parquet(log.snapshot(b, "term_counts"))
+    if b == n:
+        return base, 1
+    versions = range(b + 1, n + 1)
+    changed = None
+    counts = None
+    for i in versions:
+        ids = spark.read.parquet(log.snapshot(i, "changed_pages")).withColumn("v", F.lit(i))
+        rows = spark.read.parquet(log.snapshot(i, "term_counts_delta")).withColumn("v", F.lit(i))
+        changed = ids if changed is None else changed.unionByName(ids)
+        counts = rows if counts is None else counts.unionByName(rows)
+    newest = changed.groupBy("doc_id").agg(F.max("v").alias("v"))
+    recounted = counts.join(newest, ["doc_id", "v"], "left_semi").drop("v")
+    kept = base.join(newest.select("doc_id"), "doc_id", "left_anti")
+    return kept.unionByName(recounted), 1 + len(versions)
+
+
 def update_index_batch(log: storage.CommitLog, rows: DataFrame, keys: list[str], k: int = 3) -> None:
     """Apply one batch of revision rows to a stored index (skipped if committed).
 
@@ -153,12 +183,13 @@ def update_index_batch(log: storage.CommitLog, rows: DataFrame, keys: list[str],
     if n > 0:
         # only the current versions of the pages in this batch are needed
         current = _winners(stored.join(incoming.select("page_id"), "page_id", "left_semi"))
-        postings = spark.read.parquet(log.snapshot(n, "term_counts"))
+        postings, n_posting_tables = _stored_postings(spark, log, n)
         df = spark.read.parquet(log.snapshot(n, "df"))
         n_docs = spark.read.parquet(log.snapshot(n, "corpus_size"))
     else:
         current = incoming.limit(0)
         postings = spark.createDataFrame([], "doc_id bigint, term string, n bigint")
+        n_posting_tables = 0
         df = spark.createDataFrame([], "term string, df bigint")
         n_docs = spark.createDataFrame([(0,)], "n_docs bigint")
     old = current.select("page_id", rv.revision_order().alias("old_order"), F.col("text").alias("old_text"))
@@ -177,8 +208,13 @@ def update_index_batch(log: storage.CommitLog, rows: DataFrame, keys: list[str],
     added = scoring.term_counts(fresh)
     touched = changed.select(F.col("page_id").alias("doc_id"))
     removed = postings.join(touched, "doc_id", "left_semi")
-    kept = postings.join(touched, "doc_id", "left_anti")
-    kept.unionByName(added).write.mode("overwrite").parquet(log.snapshot(n + 1, "term_counts"))
+    if n_posting_tables == 0 or n_posting_tables >= COMPACT_EVERY:
+        kept = postings.join(touched, "doc_id", "left_anti")
+        kept.unionByName(added).write.mode("overwrite").parquet(log.snapshot(n + 1, "term_counts"))
+    else:
+        # only the re-counted pages are written; readers replace their old counts
+        added.write.mode("overwrite").parquet(log.snapshot(n + 1, "term_counts_delta"))
+        touched.write.mode("overwrite").parquet(log.snapshot(n + 1, "changed_pages"))
     delta = (
         removed.select("term", F.lit(-1).alias("d"))
         .unionByName(added.select("term", F.lit(1).alias("d")))
@@ -196,7 +232,7 @@ def update_index_batch(log: storage.CommitLog, rows: DataFrame, keys: list[str],
     n_docs.select(
         (F.col("n_docs") + F.coalesce(shift.select("shift").scalar(), F.lit(0))).cast("bigint").alias("n_docs")
     ).write.mode("overwrite").parquet(log.snapshot(n + 1, "corpus_size"))
-    counts = spark.read.parquet(log.snapshot(n + 1, "term_counts"))
+    counts, _ = _stored_postings(spark, log, n + 1)
     idf = scoring.inverse_document_frequency(
         spark.read.parquet(log.snapshot(n + 1, "df")),
         spark.read.parquet(log.snapshot(n + 1, "corpus_size")),

@@ -54,3 +54,17 @@ def test_incremental_labels_equal_full_rebuild(spark, sf001):
     root = storage.scratch_path(spark, "incremental-test")
     labels = incremental.update_index(revisions, root, days_per_commit=60)
     assert_same_rows(labels.select("doc_id", "rank", "term", "tfidf"), corpus.top_terms(spark, sf001).toPandas())
+
+
+def test_incremental_day_by_day_keeps_df_and_n_exact(spark, sf0001):
+    revisions = load(spark, sf0001, "revisions")
+    root = storage.scratch_path(spark, "incremental-daily")
+    labels = incremental.update_index(revisions, root, days_per_commit=1)
+    log = storage.CommitLog(spark, root)
+    n, _ = log.latest()
+    assert n == len(incremental.batch_days(revisions))
+    df = {r["term"]: r["df"] for r in spark.read.parquet(log.snapshot(n, "df")).collect()}
+    assert df == {r["term"]: r["df"] for r in corpus.document_frequency(spark, sf0001).collect()}
+    stored_n = spark.read.parquet(log.snapshot(n, "corpus_size")).first()["n_docs"]
+    assert stored_n == corpus.corpus_size(spark, sf0001).first()["n_docs"]
+    assert_same_rows(labels.select("doc_id", "rank", "term", "tfidf"), corpus.top_terms(spark, sf0001).toPandas())
