@@ -64,12 +64,12 @@ def df_job(spark: SparkSession, data_dir: str) -> DataFrame:
     result = storage.store(per_term.unionByName(n_docs), storage.scratch_path(spark, "df-job"))
     _write_per_shard(
         result.select("shard", F.col("term").alias("key"), F.col("df").cast("string").alias("value")),
-        storage.scratch_path(spark, "df-stage"), ["key"],
+        storage.scratch_path(spark, "df-stage"), [F.col("key") != F.lit(stages.CORPUS_SIZE_KEY), "key"],
     )
     return result
 
 
-def _write_per_shard(lines: DataFrame, path: str, order: list[str]) -> None:
+def _write_per_shard(lines: DataFrame, path: str, order: list) -> None:
     """Write 'key TAB value' lines into one folder per shard, sorted within each shard."""
     (
         lines.withColumn("shard_name", F.regexp_extract("shard", r"(shard-[^/]+)/$", 1))

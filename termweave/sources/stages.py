@@ -199,7 +199,7 @@ def label_lines(slots: DataFrame) -> DataFrame:
     )
 
 
-def write_lines(lines: DataFrame, path: str, order: list[str]) -> None:
+def write_lines(lines: DataFrame, path: str, order: list) -> None:
     """Write 'key TAB value' lines sorted by ``order`` across part files; refuse an existing folder.
 
     A global sort range-partitions the lines, so reading the part files in
@@ -218,7 +218,7 @@ def write_stage(lines: DataFrame, path: str, kind: str) -> None:
     order = {
         "counts": ["key"],
         "tf": ["key"],
-        "df": ["key"],
+        "df": [F.col("key") != F.lit(CORPUS_SIZE_KEY), "key"],
         "tfidf": ["term", "id"],
         "labels": ["key", "rank"],
     }[kind]
