@@ -35,3 +35,16 @@ def test_stored_label_search_pushes_the_keyword_into_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(term), EqualTo(term,the)]" in plan
     assert all(r["term"] == "the" for r in df.collect())
     assert os.path.basename(path).startswith("labels-")
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, tmp_path, capsys):
+    import pyarrow.parquet as pq
+
+    from termweave import __main__ as cli
+
+    assert {"top_terms", "build_index", "read_stage", "page_clusters"} <= set(cli.jobs())
+    assert cli.main(["--list"]) == 0
+    assert "top_terms" in capsys.readouterr().out
+    out = str(tmp_path / "labels")
+    assert cli.main(["top_terms", "--data", sf0001, "--out", out]) == 0
+    assert pq.read_table(out).num_rows == corpus.top_terms(spark, sf0001).count()
