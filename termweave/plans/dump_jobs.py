@@ -18,7 +18,8 @@ from termweave import storage
 from termweave.operators import dump_pages as dp
 from termweave.operators import scoring, search
 from termweave.sources import stages
-from termweave.sources.dump import DumpScan
+from termweave.functions.tags import text_start
+from termweave.sources.dump import DumpScan, read_char_ranges
 from termweave.sources.tables import load
 
 
@@ -166,14 +167,41 @@ def offset_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_fetch_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged page request answered with the page text from the dump, or not found."""
-    latest = dp.latest_record_per_page(dp.valid_pages(_pages(spark, data_dir)))
-    requests = search.distinct_requests(load(spark, data_dir, "page_requests")).select(
-        "request_id", "page_ref"
+    """Every logged page request answered with the page text read from the dump, or not found.
+
+    Pages are located first: (file, character span of the text, blocks it
+    lies in), the last record of an id winning. Requests join these small
+    locators, and only the blocks of requested pages are read and sliced.
+    """
+    scan = _scan(spark, data_dir)
+    recs = scan.records()
+    start_in_record = text_start("record") - 1
+    located = dp.valid_pages(dp.extract_pages(recs)).select(
+        "doc_id",
+        F.struct("path", F.struct("block_no", "local_char")).alias("order"),
+        F.struct(
+            "path", F.col("block_no").alias("first_block"), "last_block",
+            (F.col("local_char") + start_in_record).alias("local_start"),
+            F.length("text").alias("n_chars"),
+        ).alias("loc"),
+    )
+    latest = located.groupBy("doc_id").agg(F.max_by("loc", "order").alias("loc"))
+    requests = search.distinct_requests(load(spark, data_dir, "page_requests")).select("request_id", "page_ref")
+    answered = requests.join(latest.withColumnRenamed("doc_id", "page_ref"), "page_ref", "left")
+    offs = scan.block_meta().select(F.col("path").alias("p"), F.col("block_no").alias("b"), "n_chars_before")
+    wanted = (
+        answered.where(F.col("loc").isNotNull()).select(F.col("page_ref").alias("key"), "loc.*").distinct()
+        .join(offs, (F.col("path") == F.col("p")) & (F.col("first_block") == F.col("b")))
+        .select(
+            "key", "path", "first_block", "last_block",
+            (F.col("n_chars_before") + F.col("local_start")).alias("start"),
+            (F.col("n_chars_before") + F.col("local_start") + F.col("n_chars")).alias("stop"),
+        )
+    )
+    texts = read_char_ranges(scan, wanted).withColumnRenamed("key", "page_ref")
+    return answered.join(texts, "page_ref", "left").select(
+        "request_id", "page_ref", F.col("loc").isNotNull().alias("found"), "text"
     )
-    return requests.join(
-        latest.select(F.col("doc_id").alias("page_ref"), "text"), "page_ref", "left"
-    ).select("request_id", "page_ref", F.col("text").isNotNull().alias("found"), "text")
 
 
 def dump_to_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

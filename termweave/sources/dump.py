@@ -114,7 +114,7 @@ def _local_records(pieced: DataFrame, tags: Tags) -> DataFrame:
         ),
     )
     return pieced.select("path", "block_no", F.explode(found).alias("r")).select(
-        "path", "block_no", "r.local_char", "r.local_byte", "r.record"
+        "path", "block_no", "r.local_char", "r.local_byte", "r.record", F.col("block_no").alias("last_block")
     )
 
 
@@ -359,7 +359,9 @@ class DumpScan:
         ).join(offs, ["path", "block_no"])
         lo = F.greatest(_c("start") - _c("n_chars_before"), F.lit(0))
         hi = F.least(_c("stop") - _c("n_chars_before"), _c("n_chars"))
-        parts = parts.select("path", "block_no", "start", "first_block", lo.alias("lo"), hi.alias("hi"))
+        parts = parts.select(
+            "path", "block_no", "start", "first_block", "last_block", lo.alias("lo"), hi.alias("hi")
+        )
         frags = self._fragments()
         joined = parts.join(frags, ["path", "block_no"]).where(
             (_c("frag_lo") <= _c("lo")) & (_c("hi") <= _c("frag_lo") + F.length("frag"))
@@ -371,11 +373,11 @@ class DumpScan:
             _c("n_bytes") - F.octet_length("frag") + F.octet_length(F.substring(_c("frag"), 1, rel))
         )
         joined = joined.select(
-            "path", "start", "first_block", "block_no", piece.alias("piece"),
+            "path", "start", "first_block", "last_block", "block_no", piece.alias("piece"),
             F.when(_c("block_no") == _c("first_block"), lead_bytes).alias("lead_bytes"),
             F.when(_c("block_no") == _c("first_block"), _c("lo")).alias("lead_chars"),
         )
-        stitched = joined.groupBy("path", "start", "first_block").agg(
+        stitched = joined.groupBy("path", "start", "first_block", "last_block").agg(
             F.array_join(
                 F.transform(
                     F.array_sort(F.collect_list(F.struct("block_no", "piece"))), lambda x: x.piece
@@ -386,7 +388,7 @@ class DumpScan:
             F.max("lead_chars").alias("local_char"),
         )
         return stitched.select(
-            "path", _c("first_block").alias("block_no"), "local_char", "local_byte", "record"
+            "path", _c("first_block").alias("block_no"), "local_char", "local_byte", "record", "last_block"
         )
 
     def records(self) -> DataFrame:
@@ -415,3 +417,28 @@ def scan_records(blocks: DataFrame, start: str = START_TAG, end: str = END_TAG)
 def record_offsets(blocks: DataFrame, start: str = START_TAG, end: str = END_TAG) -> DataFrame:
     """(path, record_offset, record) for every record, with the byte offset of its start tag."""
     return DumpScan(blocks, Tags(start, end)).records_with_offsets().select("path", "record_offset", "record")
+
+
+def read_char_ranges(scan: DumpScan, ranges: DataFrame) -> DataFrame:
+    """Read character ranges of the files from the blocks: add ``text`` to each range.
+
+    ``ranges`` has (key, path, first_block, last_block, start, stop): global
+    character positions [start, stop) lying within blocks first_block ..
+    last_block. Only those blocks are joined (on path and block number) and
+    sliced; the pieces of one range are concatenated in block order.
+    """
+    offs = scan.block_meta().select("path", "block_no", "n_chars_before")
+    wanted = ranges.select(
+        "key", "path", "start", "stop", F.explode(F.sequence("first_block", "last_block")).alias("block_no")
+    )
+    parts = wanted.join(offs, ["path", "block_no"]).join(scan.blocks, ["path", "block_no"])
+    lo = F.greatest(_c("start") - _c("n_chars_before"), F.lit(0))
+    hi = F.least(_c("stop") - _c("n_chars_before"), F.length("data"))
+    pieces = parts.where(hi > lo).select(
+        "key", "block_no", F.substring("data", (lo + 1).cast("int"), (hi - lo).cast("int")).alias("piece")
+    )
+    return pieces.groupBy("key").agg(
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.struct("block_no", "piece"))), lambda x: x.piece), ""
+        ).alias("text")
+    )
