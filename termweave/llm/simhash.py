@@ -159,6 +159,23 @@ def near_duplicates(
     return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_copies(
+    docs: DataFrame, shingle: int = 4, radius: int = 4, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` with one document left of each group: the one with the smallest id.
+
+    Of rows that repeat an id one stays. Rows without an id can't be told apart and stay.
+    """
+    groups = materialize(near_duplicates(docs, shingle, radius, id_col, text_col), "groups")
+    ids = groups.where("doc_id is not null").groupBy(F.col("doc_id").alias(id_col)).agg(
+        F.count("*").alias("rows"), F.min("component_id").alias("first")
+    )
+    repeated = ids.where((F.col("rows") > 1) & (F.col("first") == F.col(id_col))).select(id_col)
+    others = ids.where((F.col("rows") > 1) | (F.col("first") < F.col(id_col))).select(id_col)
+    once = docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
+    return docs.join(others, id_col, "left_anti").unionByName(once).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its fingerprint and group; groups link at four or fewer differing bits."""
     found = near_duplicates(load(spark, data_dir, "documents"), shingle=4, radius=4)

@@ -21,18 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termweave.llm.words import BETWEEN, SpanHash, word_hashes, word_spans
+from termweave.llm.words import BETWEEN, SpanHash, text_bytes, word_hashes, word_spans
 from termweave.sources.tables import load
 from termweave.storage import materialize
 
 _NO_ID = -(1 << 63)
 
 
-def _bytes(text: pa.StringScalar) -> np.ndarray:
-    buffer = text.as_buffer() if text.is_valid else None
-    return np.frombuffer(buffer, dtype=np.uint8) if buffer is not None and buffer.size else np.zeros(0, np.uint8)
-
-
 def anchors(words: np.ndarray, window: int, seed: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with a common anchor: anchor hash, hash of the run's span, first window, windows."""
     if len(words) < window:
@@ -57,7 +52,7 @@ def _anchor_rows(window: int, seed: int):
     def run(batches):
         for batch in batches:
             for doc, twin, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                anchor, span, first, count = anchors(word_hashes(_bytes(text)), window, seed)
+                anchor, span, first, count = anchors(word_hashes(text_bytes(text)), window, seed)
                 if len(first):
                     yield _table(anchor=anchor, span=span, doc=np.full(len(first), doc), at=first + (twin << 32), count=count)
 
@@ -86,7 +81,7 @@ def _window_rows(window: int):
                 anchor, first, count = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in runs)
                 first &= 0xFFFFFFFF
                 start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                hashes = SpanHash(word_hashes(_bytes(text)))(start, start + window)
+                hashes = SpanHash(word_hashes(text_bytes(text)))(start, start + window)
                 yield _table(anchor=np.repeat(anchor, count), hash=hashes, doc=np.full(len(start), doc.as_py()),
                              at=start + (twin.as_py() << 32))
 
@@ -100,7 +95,7 @@ def _cut(window: int):
         for batch in batches:
             texts, n_words, n_removed = [], [], []
             for text, found in zip(batch.column("text"), batch.column("repeats")):
-                data = _bytes(text)
+                data = text_bytes(text)
                 starts, ends = word_spans(data)
                 n_words.append(len(starts))
                 if not found.is_valid:

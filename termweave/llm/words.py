@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 #: As a pattern for Spark's regular expressions.
 WORD, BETWEEN = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]+"
@@ -41,14 +42,20 @@ class SpanHash:
         return scramble(spans + (ends - starts).astype(np.uint64))
 
 
-def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Byte offsets at which the words of ``data`` (uint8) start and end."""
+def word_spans(data: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Byte offsets at which the words of ``data`` (uint8) start and end; ``between`` marks the bytes outside."""
     inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~between[data]
     edges = np.flatnonzero(np.diff(inside))
     return edges[::2], edges[1::2]
 
 
-def word_hashes(data: np.ndarray) -> np.ndarray:
+def word_hashes(data: np.ndarray, between: np.ndarray = _SPACE) -> np.ndarray:
     """A 64-bit hash of each word."""
-    return SpanHash(data.astype(np.uint64) + np.uint64(1))(*word_spans(data))
+    return SpanHash(data.astype(np.uint64) + np.uint64(1))(*word_spans(data, between))
+
+
+def text_bytes(text: pa.StringScalar) -> np.ndarray:
+    """The UTF-8 bytes of an Arrow string without a copy; none for null."""
+    buffer = text.as_buffer() if text.is_valid else None
+    return np.frombuffer(buffer, dtype=np.uint8) if buffer is not None and buffer.size else np.zeros(0, np.uint8)
