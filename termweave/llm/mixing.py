@@ -119,12 +119,13 @@ def mix(
         F.pmod(F.xxhash64("slot", "source", F.lit("shard")), F.lit(shards)).alias("shard"),
     )
     end = F.col("start") + F.col("size")
+    # The planner takes the slots for as small as the source table they are made from, and would broadcast them.
     pieces = placed.where("size > 0").select(
         "doc_id", "copy", "source", "size", "start",
         F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))).alias("block"),
     )
     first = F.greatest(F.col("start"), F.col("block") * block)
-    taken = join_alike(pieces, slots, "source", "block").select(
+    taken = join_alike(pieces, slots.hint("merge"), "source", "block").select(
         "doc_id", "copy", "source", "size", (first - F.col("start")).alias("first"),
         (F.least(end, (F.col("block") + 1) * block) - first).alias("words"), "turn", "shard",
     )
