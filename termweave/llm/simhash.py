@@ -153,8 +153,11 @@ def near_duplicates(
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
     least = rooted.groupBy("root").agg(F.min("first_id").alias("least_id"))
     grouped = rooted.join(least, "root").select("fingerprint", "least_id")
-    of_print = distinct.join(grouped, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("least_id", "first_id").alias("component_id")
+    # Stored first, so that the rows of a frequent fingerprint can be split over tasks in the join.
+    of_print = materialize(
+        distinct.join(grouped, "fingerprint", "left")
+        .select("fingerprint", F.coalesce("least_id", "first_id").alias("component_id")),
+        "groups",
     )
     return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
 

@@ -144,7 +144,8 @@ def cut_repeats(
     found = keyed.select("doc", "twin", "text").mapInArrow(
         _anchor_rows(window, seed), "anchor long, span long, doc long, at long, count long"
     )
-    often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Stored first: joined straight from its aggregation, a frequent anchor's rows could not be split over tasks.
+    often = materialize(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "often")
     shared = materialize(found.join(often, "anchor"), "anchors")
 
     place = F.struct("doc", "at")
