@@ -63,7 +63,11 @@ def test_without_rows_or_labels(corpus, spark):
 
 
 def test_max_pooling_stays_inside_a_document():
-    docs = [toxicity.words_of(pa.scalar(t)) for t in ("good words here", "", "bad stem words", "words", "good")] * 40
-    net = toxicity.train(docs, np.array([0, 0, 1, 0, 0] * 40, dtype=float))
-    together = net.score(docs[:5], net.shares())
-    assert together == pytest.approx([net.score([d], net.shares())[0] for d in docs[:5]])
+    docs = [toxicity.words_of(pa.scalar(t)) for t in ("good words here", "", "bad stem words", "words", "good")]
+    known = np.unique(np.concatenate(docs))
+    net = toxicity.untrained(known, np.full(len(known), 40.0), np.arange(len(known)) % 40.0, 0.2)
+    numbers = [net.numbers(d) for d in docs]
+    toxicity.train(net, numbers * 40, np.array([0, 0, 1, 0, 0] * 40, dtype=float))
+    together = net.score(numbers, net.shares())
+    assert together == pytest.approx([net.score([d], net.shares())[0] for d in numbers])
+    assert together.argmax() == 2
