@@ -2,19 +2,20 @@
 
 A batch is the set of revisions ingested on one UTC day. Upserts keep, per
 page, the revision with the greater (rev_ts, rev_id), so late rows older than
-the stored revision change nothing. Every commit writes new snapshots and then
-a commit file listing the batches applied, which makes re-applying a batch a
-no-op and lets a stopped job continue with the first unapplied batch.
-
-Replaying a long history one day per commit would cost one job per day; the
-replay therefore groups consecutive pending days into one commit
-(``days_per_commit``). Because the upsert keeps a maximum, the stored result is
-the same as applying the days one at a time.
+the stored revision change nothing. A commit names the batches applied, each
+with its number of rows: re-applying a batch is a no-op, a stopped job
+continues with the first unapplied batch, and a day that has received more
+rows since is applied again.
+
+The page table reduces all pending days in one job and then commits them one by
+one in date order. The index refreshes its labels for ``days_per_commit`` days
+at once, because every refresh scores all pages anew.
 """
 
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from termweave.operators import logs, scoring
 from termweave.operators import revisions as rv
 from termweave.sources.tables import load
 
+PAGE_SCHEMA = "page_id bigint, rev_id bigint, title string, ns int, rev_ts timestamp, text string"
 PAGE_COLUMNS = ["page_id", "rev_id", "title", "ns", "rev_ts", "text"]
 
 
@@ -43,20 +45,25 @@ def ingest_into(revisions: DataFrame, root: str) -> DataFrame:
     clean, rejected = rv.split_valid_revisions(revisions)
     for name, rows in (("clean", clean), ("quarantine", rejected)):
         path = os.path.join(root, name)
-        if storage.path_exists(spark, path):
+        if storage.table_exists(spark, path):  # a first write that was cut short left no table
             rows = rows.join(spark.read.parquet(path).select("rev_id"), "rev_id", "left_anti")
         rows.write.mode("append").parquet(path)
     return spark.read.parquet(os.path.join(root, "clean"))
 
 
-def batch_days(revisions: DataFrame) -> list[str]:
-    """The UTC ingest days of the feed, in order (one value per day of the time span)."""
-    days = revisions.select(logs.utc_day("ingested_at").alias("day")).distinct().orderBy("day")
-    return [str(r["day"]) for r in days.collect()]
+def batch_keys(revisions: DataFrame) -> list[str]:
+    """Every UTC ingest day of the feed with its number of rows, as '2024-05-01 17', in date order."""
+    days = revisions.groupBy(logs.utc_day("ingested_at").alias("day")).count().orderBy("day")
+    return [f"{r['day']} {r['count']}" for r in days.collect()]
 
 
-def _batch(revisions: DataFrame, days: list[str]) -> DataFrame:
-    return revisions.where(logs.utc_day("ingested_at").isin([F.lit(d).cast("date") for d in days]))
+def _batch(revisions: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of some days; the span of the days is a plain range, which the scan can use to skip row groups."""
+    days = [date.fromisoformat(key.split()[0]) for key in keys]
+    first, last = ((day - date(1970, 1, 1)).days * 86400 for day in (min(days), max(days)))
+    at = F.col("ingested_at")
+    span = (at >= F.timestamp_seconds(F.lit(first))) & (at < F.timestamp_seconds(F.lit(last + 86400)))
+    return revisions.where(span & logs.utc_day("ingested_at").isin(days))
 
 
 def _winners(rows: DataFrame) -> DataFrame:
@@ -66,9 +73,10 @@ def _winners(rows: DataFrame) -> DataFrame:
     ).select("w.*")
 
 
-def _pending(days: list[str], applied: list[str], days_per_commit: int) -> list[list[str]]:
-    todo = [d for d in days if d not in set(applied)]
-    return [todo[i: i + days_per_commit] for i in range(0, len(todo), days_per_commit)]
+def _pending(revisions: DataFrame, log: storage.CommitLog) -> list[str]:
+    """Keys of the days that are not applied, or have other rows than when they were."""
+    applied = set(log.latest()[1])
+    return [key for key in batch_keys(revisions) if key not in applied]
 
 
 # Deltas written between two full rewrites of the current-page table.
@@ -106,7 +114,7 @@ def upsert_pages(log: storage.CommitLog, rows: DataFrame, keys: list[str],
         full.write.mode("overwrite").parquet(log.snapshot(n + 1, "pages"))
     else:
         batch.write.mode("overwrite").parquet(log.snapshot(n + 1, "delta"))
-    log.commit(n + 1, applied + keys)
+    log.commit(n + 1, keys)
 
 
 def stored_pages(spark: SparkSession, log: storage.CommitLog) -> DataFrame:
@@ -114,25 +122,50 @@ def stored_pages(spark: SparkSession, log: storage.CommitLog) -> DataFrame:
     n, _ = log.latest()
     current, n_tables = _current_with_deltas(spark, log, n)
     if current is None:
-        return spark.createDataFrame([], "page_id bigint, rev_id bigint, title string, ns int, rev_ts timestamp, text string")
+        return spark.createDataFrame([], PAGE_SCHEMA)
     return current if n_tables == 1 else _winners(current)
 
 
-def merge_batches(revisions: DataFrame, root: str, days_per_commit: int = 1) -> DataFrame:
-    """Upsert the feed into the stored current-page table under ``root``; return the table."""
-    spark = revisions.sparkSession
-    log = storage.CommitLog(spark, root)
-    _, applied = log.latest()
-    for chunk in _pending(batch_days(revisions), applied, days_per_commit):
-        upsert_pages(log, _batch(revisions, chunk), chunk)
-    return stored_pages(spark, log)
+def merge_batches(revisions: DataFrame, root: str) -> DataFrame:
+    """Upsert the feed into the stored current-page table under ``root``; return the table.
+
+    One job reduces the pending days to each day's last revision of every page;
+    then the days are committed in date order, and a day counts from its commit.
+    After ``COMPACT_EVERY`` days the table is written anew in full.
+    """
+    log = storage.CommitLog(revisions.sparkSession, root)
+    keys = _pending(revisions, log)
+    if keys:
+        n, _ = log.latest()
+        daily = _batch(revisions, keys).groupBy(logs.utc_day("ingested_at").alias("day"), "page_id").agg(
+            F.max_by(F.struct(*PAGE_COLUMNS), rv.revision_order()).alias("w")
+        )
+        number = F.create_map(*[F.lit(x) for i, key in enumerate(keys, n + 1) for x in (date.fromisoformat(key.split()[0]), i)])
+        daily.select(number[F.col("day")].alias("commit"), "w.*").write.mode("overwrite").parquet(log.snapshot(n + 1, "days"))
+        for i, key in enumerate(keys, n + 1):
+            log.commit(i, [key])
+    return merged_pages(log)
+
+
+def merged_pages(log: storage.CommitLog) -> DataFrame:
+    """The current-page table of ``merge_batches`` after its last commit."""
+    spark, (n, _) = log.spark, log.latest()
+    base = n
+    while base and not storage.table_exists(spark, log.snapshot(base, "pages")):
+        base -= 1
+    parts = [log.snapshot(i, "days") for i in range(base + 1, n + 1) if storage.table_exists(spark, log.snapshot(i, "days"))]
+    pages = spark.read.parquet(log.snapshot(base, "pages")) if base else spark.createDataFrame([], PAGE_SCHEMA)
+    if n == base:
+        return pages
+    if parts:
+        pages = pages.unionByName(spark.read.parquet(*parts).where(F.col("commit") <= n).drop("commit"))
+    pages = _winners(pages)
+    return storage.store(pages, log.snapshot(n, "pages")) if n - base >= COMPACT_EVERY else pages
 
 
 def merge_revision_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-page table after upserting every daily batch of the feed."""
-    revisions = load(spark, data_dir, "revisions")
-    root = storage.scratch_path(spark, "current-pages-store")
-    pages = merge_batches(revisions, root, days_per_commit=183)
+    pages = merge_batches(load(spark, data_dir, "revisions"), storage.scratch_path(spark, "current-pages-store"))
     return pages.select("page_id", "rev_id", "rev_ts", "title", "text")
 
 
@@ -239,7 +272,7 @@ def update_index_batch(log: storage.CommitLog, rows: DataFrame, keys: list[str],
     )
     labels = scoring.top_terms(scoring.tf_idf(scoring.term_frequency(counts, pooled=True), idf), k)
     labels.write.mode("overwrite").parquet(log.snapshot(n + 1, "labels"))
-    log.commit(n + 1, applied + keys)
+    log.commit(n + 1, keys)
 
 
 def stored_labels(spark: SparkSession, log: storage.CommitLog) -> DataFrame:
@@ -249,18 +282,23 @@ def stored_labels(spark: SparkSession, log: storage.CommitLog) -> DataFrame:
     return spark.read.parquet(log.snapshot(n, "labels"))
 
 
-def update_index(revisions: DataFrame, root: str, k: int = 3, days_per_commit: int = 1) -> DataFrame:
-    """Keep stored current pages, term counts, df, N and labels up to date batch by batch."""
-    spark = revisions.sparkSession
-    log = storage.CommitLog(spark, root)
-    _, applied = log.latest()
-    for chunk in _pending(batch_days(revisions), applied, days_per_commit):
-        update_index_batch(log, _batch(revisions, chunk), chunk, k)
-    return stored_labels(spark, log)
+def update_index(revisions: DataFrame, root: str, k: int = 3, days_per_commit: int | None = 1) -> DataFrame:
+    """Keep stored current pages, term counts, df, N and labels up to date batch by batch.
+
+    The index is first built from the earliest day. Without ``days_per_commit``
+    all other pending days are applied together.
+    """
+    log = storage.CommitLog(revisions.sparkSession, root)
+    keys = _pending(revisions, log)
+    at = 0
+    while at < len(keys):
+        size = 1 if log.latest()[0] == 0 else days_per_commit or len(keys)
+        update_index_batch(log, _batch(revisions, keys[at : at + size]), keys[at : at + size], k)
+        at += size
+    return stored_labels(revisions.sparkSession, log)
 
 
 def incremental_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels of the current pages after updating a stored index with every daily batch."""
-    revisions = load(spark, data_dir, "revisions")
+    """Labels of the current pages: an index of the first day, brought up to date with all days since."""
     root = storage.scratch_path(spark, "incremental-index")
-    return update_index(revisions, root, days_per_commit=183).select("doc_id", "rank", "term", "tfidf")
+    return update_index(load(spark, data_dir, "revisions"), root, days_per_commit=None).select("doc_id", "rank", "term", "tfidf")

@@ -129,26 +129,25 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 
 
 class CommitLog:
-    """Numbered commits under ``root/_commits``: each lists every batch applied so far.
+    """Numbered commits under ``root/_commits``: each lists the batches that it applied.
 
-    A commit file is written only after the snapshot it names is complete, so
+    A commit file is written only after the tables it stands for are complete, so
     a stopped job resumes from the last commit and re-applying a committed
-    batch is skipped.
+    batch is skipped. Every file is read once per log object.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._read = 0
+        self._applied: list[str] = []
 
     def latest(self) -> tuple[int, list[str]]:
-        n = 0
-        applied: list[str] = []
-        while True:
-            text = read_text_file(self.spark, os.path.join(self.root, "_commits", f"{n + 1:08d}"))
-            if text is None:
-                return n, applied
-            n += 1
-            applied = [line for line in text.splitlines() if line]
+        """The number of the last commit and the keys of all batches applied so far, in order."""
+        while (text := read_text_file(self.spark, self._file(self._read + 1))) is not None:
+            self._read += 1
+            self._applied += [line for line in text.splitlines() if line]
+        return self._read, list(self._applied)
 
     def snapshot(self, n: int, name: str) -> str:
         return os.path.join(self.root, f"v{n:08d}", name)
@@ -161,5 +160,8 @@ class CommitLog:
         paths = [self.snapshot(b, base)] if b > 0 else []
         return paths + [self.snapshot(i, delta) for i in range(b + 1, n + 1)]
 
-    def commit(self, n: int, applied: list[str]) -> None:
-        write_text_file(self.spark, os.path.join(self.root, "_commits", f"{n:08d}"), "\n".join(applied) + "\n")
+    def commit(self, n: int, keys: list[str]) -> None:
+        write_text_file(self.spark, self._file(n), "\n".join(keys) + "\n")
+
+    def _file(self, n: int) -> str:
+        return os.path.join(self.root, "_commits", f"{n:08d}")
