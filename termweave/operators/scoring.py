@@ -183,7 +183,8 @@ class Index:
 
     @property
     def corpus_size(self) -> DataFrame:
-        return pages_with_tokens(self.pages)
+        """From the term counts where they are stored, so that the texts are read once."""
+        return corpus_size(self.term_counts) if self._materialize else pages_with_tokens(self.pages)
 
     @property
     def inverse_document_frequency(self) -> DataFrame:

@@ -48,6 +48,12 @@ def keyword_search(requests: DataFrame, labels: DataFrame) -> DataFrame:
     return asked.join(hits, "query", "inner").select("request_id", "query", "doc_id")
 
 
+def answered_requests(requests: DataFrame, labels: DataFrame) -> DataFrame:
+    """(request_id) of every request whose query labels at least one page, without building its hits."""
+    terms = labels.where(non_empty("term")).select(F.col("term").alias("query")).distinct()
+    return distinct_requests(requests).join(terms, "query", "left_semi").select("request_id")
+
+
 def page_lookup(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per distinct request: found when page_ref equals the plain decimal page id.
 

@@ -8,34 +8,29 @@
   so it is broadcast under a fixed size limit, and a term's estimate is the
   smallest of its cells: never below the truth, and above it by at most
   ``eps * P`` (P = number of pairs) with probability ``1 - exp(-depth)``.
-* Frequent queries use mergeable Misra-Gries summaries: every task keeps at
-  most ``k`` counters, and summing the task summaries undercounts any query
-  by at most ``R / (k + 1)``.
+* Frequent values use Spark's frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
 import math
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Functions of this module run inside Python tasks; ship them by value so that
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def distinct_estimate(col: Column | str, rsd: float = 0.005) -> Column:
     """HyperLogLog++ estimate of the distinct values of ``col`` (relative std. error ``rsd``)."""
     return F.approx_count_distinct(col, rsd)
 
 
 def quantiles(values: DataFrame, col: str, qs: list[float], accuracy: int = 10000) -> DataFrame:
-    """(q, value) rows: approximate quantiles with rank error at most 1/accuracy of the count."""
-    est = values.agg(F.percentile_approx(col, list(qs), accuracy).alias("v"))
+    """(q, value) rows: for each q the value at rank round(q * M) of M, off by at most M / accuracy.
+
+    ``values`` is read twice, the first time to count it.
+    """
+    m = max(values.count(), 1)
+    at = [min(max((round(q * m) - 0.5) / m, 0.0), 1.0) for q in qs]
+    est = values.agg(F.percentile_approx(col, at, accuracy).alias("v"))
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("v").alias("v"))
     return est.select(F.explode(pairs).alias("p")).select(
         F.col("p.q").alias("q"), F.col("p.v").alias(col)
@@ -75,26 +70,7 @@ def count_min_estimates(keys: DataFrame, key: str, eps: float = 0.001, delta: fl
     )
 
 
-def _misra_gries(batches, k: int):
-    counters: dict = {}
-    for pdf in batches:
-        for q, n in pdf["query"].value_counts().items():
-            counters[q] = counters.get(q, 0) + int(n)
-        if len(counters) > k:
-            cut = sorted(counters.values(), reverse=True)[k]
-            counters = {q: n - cut for q, n in counters.items() if n > cut}
-    yield pd.DataFrame({"query": list(counters.keys()), "n": list(counters.values())}, dtype=object).astype(
-        {"n": "int64"}
-    )
-
-
-def heavy_hitters(values: DataFrame, col: str, k: int = 2000) -> DataFrame:
-    """(value, n_est) summary: every value's count minus at most (rows / (k + 1)).
-
-    Each partition keeps a Misra-Gries summary of at most ``k`` counters; the
-    summaries (at most k rows per task) are summed per value.
-    """
-    summaries = values.select(F.col(col).alias("query")).mapInPandas(
-        lambda it: _misra_gries(it, k), "query string, n long"
-    )
-    return summaries.groupBy("query").agg(F.sum("n").alias("n_est")).withColumnRenamed("query", col)
+def heavy_hitters(values: DataFrame, col: str, k: int = 1000, tracked: int = 1 << 16) -> DataFrame:
+    """(value, n_est): the ``k`` most frequent values by a sketch that tracks at most ``tracked`` of them."""
+    found = values.agg(F.expr(f"approx_top_k(`{col}`, {k}, {tracked})").alias("top"))
+    return found.select(F.inline("top")).toDF(col, "n_est")

@@ -24,8 +24,9 @@ from termweave.sources.tables import load
 def store_index(pages: DataFrame, root: str, k: int = 3, pooled: bool = False) -> dict[str, DataFrame]:
     """Build and store term counts, tf, df, N, tf-idf and labels of ``pages`` under ``root``.
 
-    Labels are range-partitioned and sorted by term, so a keyword lookup on the
-    stored table skips row groups by their term statistics.
+    Labels are range-partitioned and sorted by term and page, so a keyword lookup
+    on the stored table skips row groups by their term statistics, and a term
+    that labels many pages spreads over several files.
     """
 
     def put(df: DataFrame, name: str) -> DataFrame:
@@ -37,7 +38,8 @@ def store_index(pages: DataFrame, root: str, k: int = 3, pooled: bool = False) -
     idf = scoring.inverse_document_frequency(df, n_docs)
     tfidf = put(scoring.tf_idf(tf, idf), "tfidf")
     labels = scoring.top_terms(tfidf, k)
-    labels = put(labels.repartitionByRange("term").sortWithinPartitions("term"), "labels")
+    ordered = labels.repartitionByRange("term", "doc_id").sortWithinPartitions("term", "doc_id")
+    labels = put(ordered, "labels" if k == 3 else f"labels-{k}")
     return {
         "term_counts": counts, "tf": tf, "df": df, "corpus_size": n_docs,
         "tfidf": tfidf, "labels": labels,

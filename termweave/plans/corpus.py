@@ -29,8 +29,8 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _index(spark: SparkSession, data_dir: str, shared: bool = False) -> scoring.Index:
-    """The corpus index; ``shared`` checkpoints the term counts that both tf and df read."""
-    return scoring.Index(_corpus(spark, data_dir), materialize=storage.cut_lineage if shared else None)
+    """The corpus index; ``shared`` stores the term counts that tf, df and N all read."""
+    return scoring.Index(_corpus(spark, data_dir), materialize=storage.materialize if shared else None)
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,13 +164,13 @@ def search_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queries that found nothing, with request and session counts."""
     requests = load(spark, data_dir, "search_requests")
-    return logs.search_misses(requests, keyword_search(spark, data_dir))
+    return logs.search_misses(requests, search.answered_requests(requests, _labels(spark, data_dir)))
 
 
 def daily_search_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each day's searches that found at least one page."""
     requests = load(spark, data_dir, "search_requests")
-    return logs.daily_hit_rate(requests, keyword_search(spark, data_dir))
+    return logs.daily_hit_rate(requests, search.answered_requests(requests, _labels(spark, data_dir)))
 
 
 def top_search_keywords_daily(spark: SparkSession, data_dir: str) -> DataFrame:

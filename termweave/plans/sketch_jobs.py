@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweave import storage
 from termweave.functions.text import non_empty, tokens
 from termweave.operators import logs, scoring, sketches
 from termweave.operators.search import distinct_requests, top_k
@@ -28,7 +29,7 @@ def approx_daily_distinct_sessions(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_page_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th, 99th and 99.9th percentile of page length in tokens."""
-    lengths = scoring.page_lengths(_corpus(spark, data_dir))
+    lengths = storage.materialize(scoring.page_lengths(_corpus(spark, data_dir)), "page-lengths")
     return sketches.quantiles(lengths, "n_tokens", [0.5, 0.9, 0.99, 0.999]).select(
         "q", F.col("n_tokens").cast("bigint").alias("n_tokens")
     )
@@ -43,9 +44,9 @@ def approx_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_search_keywords(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """Up to twenty most asked queries, from mergeable Misra-Gries summaries of the log."""
+    """Up to twenty most asked queries, from a frequent-items sketch of the log."""
     asked = distinct_requests(load(spark, data_dir, "search_requests")).where(non_empty("query"))
-    summary = sketches.heavy_hitters(asked, "query", 2000)
+    summary = sketches.heavy_hitters(asked, "query")
     return top_k(summary, [F.col("n_est").desc(), F.col("query").asc()], k).select(
         F.col("rank").cast("int").alias("rank"), "query", F.col("n_est").cast("bigint").alias("n_est")
     )

@@ -138,11 +138,11 @@ def read_stage(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("kind") == "df", dfl.value.cast("double")).alias("value"),
     )
     good = parsed.where("ok")
+    columns = ["path", "line_no", "kind", "doc_id", "term", "value"]
     by_page = Window.partitionBy("path", "doc_id").orderBy("line_no")
-    rank = F.when(F.col("kind") == "labels", F.row_number().over(by_page)).cast("int")
-    rows = good.select(
-        "path", "line_no", "kind", "doc_id", "term", "value", rank.alias("rank")
-    )
+    labels = good.where(F.col("kind") == "labels").select(*columns, F.row_number().over(by_page).cast("int").alias("rank"))
+    # only label lines are ranked; the others are never shuffled
+    rows = good.where(F.col("kind") != "labels").select(*columns, F.lit(None).cast("int").alias("rank")).unionByName(labels)
     rejected = parsed.where(~F.col("ok")).select("path", "line_no", "line", "kind")
     return rows, rejected
 

@@ -4,6 +4,8 @@ import os
 
 from termweave import storage
 from termweave.plans import corpus
+from termweave.sources import stages
+from termweave.sources.tables import load
 
 
 def _plan(df) -> str:
@@ -27,6 +29,17 @@ def test_corpus_scan_reads_only_needed_columns(spark, sf0001):
             assert "title" not in line and "comment" not in line and "contributor" not in line
 
 
+def test_labels_read_the_texts_once(spark, sf0001):
+    plan = corpus.top_terms(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "revisions.parquet" not in plan and "Scan" in plan
+
+
+def test_stage_lines_other_than_labels_are_not_ranked(spark, sf0001):
+    rows, _ = stages.read_stage(load(spark, sf0001, "index_files"))
+    others, labels = (rows._jdf.queryExecution().optimizedPlan().children().apply(i).toString() for i in (0, 1))
+    assert "Window" not in others and "Window" in labels
+
+
 def test_stored_label_search_pushes_the_keyword_into_the_scan(spark, sf0001):
     path = storage.scratch_path(spark, "labels")
     corpus.top_terms(spark, sf0001).repartitionByRange("term").sortWithinPartitions("term").write.parquet(path)

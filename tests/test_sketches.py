@@ -40,7 +40,7 @@ def test_page_length_quantiles_rank_error(spark, folder):
     for row in sketch_jobs.approx_page_length_quantiles(spark, folder).collect():
         lo, hi = row["q"] * m - 0.001 * m, row["q"] * m + 0.001 * m
         ranks = [i + 1 for i, v in enumerate(values) if v == row["n_tokens"]]
-        assert ranks and any(lo - 1 <= r <= hi + 1 for r in ranks), (row, m)
+        assert ranks and any(min(lo, round(row["q"] * m)) <= r <= max(hi, round(row["q"] * m)) for r in ranks), (row, m)
 
 
 def test_document_frequency_never_below_and_mostly_close(spark, folder):
