@@ -161,6 +161,22 @@ def byte_model(counted: DataFrame) -> DataFrame:
     return contexts.applyInArrow(score, "value long, n long, log double")
 
 
+def most_frequent(rated: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Values and logs of at most ``most`` rows of (value, n, log), all above some count, the most frequent ones first.
+
+    The count is found from the sizes of a few hundred classes of counts, so no task or driver sorts the table.
+    """
+    rated = rated.where("n > 0").withColumn("class", F.floor(F.log2("n") * 4))
+    sizes = sorted(((r["class"], r["count"]) for r in rated.groupBy("class").count().collect()), reverse=True)
+    fitting = int(np.searchsorted(np.cumsum([size for _, size in sizes]), most, "right"))
+    if not fitting:
+        return np.zeros(0, np.int64), np.zeros(0)
+    top = rated.where(F.col("class") >= sizes[fitting - 1][0]).select("value", "n", "log").toArrow()
+    value, n, log = (top[c].to_numpy() for c in ("value", "n", "log"))
+    order = np.lexsort((value, -n))
+    return value[order], log[order]
+
+
 class Lookup:
     """Logs of frequent values by a table of slots; of two values with one slot the more frequent one is found."""
 
@@ -198,8 +214,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     )
     frequent = []
     for kind, most in zip(("value >= 0", "value < 0"), FREQUENT):
-        top = rated.where(kind).orderBy(F.desc("n"), "value").limit(most).select("value", "log").toPandas()
-        frequent.append((top["value"].to_numpy(dtype=np.int64), top["log"].to_numpy(dtype=float)))
+        frequent.append(most_frequent(rated.where(kind), most))
 
     def run(batches):
         word_logs, byte_logs = (Lookup(*f) for f in frequent)
