@@ -29,7 +29,7 @@ from termweave.storage import materialize
 DEPTH, SHORT = 5, 2
 FREQUENT = 1 << 17, 1 << 20
 #: Tasks' shares of the contexts, texts' bytes handled at a time.
-BUCKETS, STEP = 1024, 4 << 20
+BUCKETS, STEP = 1024, 1 << 20
 
 
 def plain(text: str | None) -> bytes:
