@@ -3,10 +3,11 @@
 Every different vector keeps a short list of its nearest neighbours. The lists
 start from buckets of random hyperplane signatures and are refined by
 comparing the members of each list with each other, since a neighbour's
-neighbour is probably a neighbour. Refinement ends when an audit of sampled
-vectors against all others finds its links in the graph, or when no list
-improves. Links over the threshold form components; a short list can't hold all
-links of a dense one, so members of a component are then compared in tiles.
+neighbour is probably a neighbour. A list that holds nothing but links is
+saturated: it may hide further ones, so it grows twofold with each round.
+Refinement ends when an audit of sampled vectors against all others finds its
+links in the graph, or when no list improves. Links over the threshold form
+components, whose members are then compared in tiles to count every link.
 """
 
 from __future__ import annotations
@@ -20,56 +21,61 @@ from termweave.llm.components import connected_components
 from termweave.sources.tables import load
 from termweave.storage import materialize
 
-LIST, TABLES, BUCKET, TILE, AUDIT = 12, 6, 1024, 512, 200
+#: Neighbours in a list, and in the longest saturated one; signature tables and the members compared per bucket.
+LIST, LONGEST, TABLES, BUCKET = 12, 192, 6, 1024
+#: Vectors per tile, tiles per join key, and vectors that the audit samples.
+TILE, TILES, AUDIT = 512, 8, 200
 _PAIRS = "a long, b long, sim double"
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    """An array-of-arrays value as a matrix."""
-    return np.array(column.as_py(), dtype=np.float64)
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def _nearest(batches):
-    """For groups of (id, vec): each member's nearest ``LIST`` others in the group."""
-    for batch in batches:
-        for ids, vecs in zip(batch.column(0), batch.column(1)):
-            ids, x = np.array(ids.as_py(), dtype=np.int64), _matrix(vecs)
-            sims = x @ x.T
-            np.fill_diagonal(sims, -2)
-            k = min(LIST, len(ids) - 1)
-            if k < 1:
-                continue
-            best = np.argpartition(-sims, k - 1, axis=1)[:, :k]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(ids, k)), pa.array(ids[best].ravel()), pa.array(np.take_along_axis(sims, best, 1).ravel())], ["a", "b", "sim"]
-            )
+def _groups(rows: DataFrame, keys: list, length: int, threshold: float) -> DataFrame:
+    """Within each group of rows (id, vec): the nearest ``LIST`` others of each member, and linked ones up to ``length``."""
 
+    def nearest(batches):
+        for batch in batches:
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+            for ids, vecs in zip(batch.column(0), batch.column(1)):
+                ids, x = ids.values.to_numpy(), _matrix(vecs.values)
+                k = min(length, len(ids) - 1)
+                if k < 1:
+                    continue
+                sims = x @ x.T
+                np.fill_diagonal(sims, -2)
+                best = np.argpartition(-sims, k - 1, axis=1)[:, :k]
+                best = np.take_along_axis(best, np.argsort(-np.take_along_axis(sims, best, 1), axis=1), 1)
+                sims = np.take_along_axis(sims, best, 1)
+                i, place = np.nonzero((np.arange(k) < LIST) | (sims >= threshold))
+                found.append((ids[i], ids[best[i, place]], sims[i, place]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b", "sim"])
 
-def _groups(rows: DataFrame, *keys) -> DataFrame:
-    """Nearest members within each group of rows (id, vec)."""
     together = rows.groupBy(*keys).agg(F.collect_list(F.struct("id", "vec")).alias("m")).select("m.id", "m.vec")
-    return together.mapInArrow(_nearest, _PAIRS)
+    return together.mapInArrow(nearest, "a long, b long, sim double")
 
 
-def _shortened(pairs: DataFrame, order) -> DataFrame:
+def _shortened(pairs: DataFrame, order: list, length: int = LIST, threshold: float = 2) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("a").orderBy(*order))
-    return pairs.withColumn("place", place).where(F.col("place") <= LIST).drop("place")
+    keep = (F.col("place") <= LIST) | (F.col("place") <= length) & (F.col("sim") >= threshold)
+    return pairs.withColumn("place", place).where(keep).drop("place")
 
 
-def _start(vectors: DataFrame, n: int, size: int) -> DataFrame:
+def _start(vectors: DataFrame, n: int, size: int, threshold: float) -> DataFrame:
     bits = max(0, int(n // 256).bit_length())
     planes = np.random.default_rng(7).normal(size=(TABLES, bits, size))
 
     def signatures(batches):
         for batch in batches:
-            x = np.array(batch.column(1).to_pylist()).reshape(batch.num_rows, size)
+            x = _matrix(batch.column(1))
             for t, plane in enumerate(planes):
                 bucket = ((x @ plane.T) > 0) @ (1 << np.arange(bits, dtype=np.int64)) if bits else np.zeros(len(x), np.int64)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(x), t)), pa.array(bucket.astype(np.int64))], ["id", "vec", "t", "bucket"])
 
     placed = vectors.mapInArrow(signatures, "id long, vec array<double>, t long, bucket long")
     sizes = placed.groupBy("t", "bucket").agg(F.ceil(F.count("*") / BUCKET).alias("parts"))
-    return _groups(placed.join(sizes, ["t", "bucket"]), "t", "bucket", F.pmod(F.xxhash64("id", "t"), "parts"))
+    return _groups(placed.join(sizes, ["t", "bucket"]), ["t", "bucket", F.pmod(F.xxhash64("id", "t"), "parts")], LIST, threshold)
 
 
 def linked_vectors(embeddings: DataFrame, threshold: float = 0.95, recall: float = 0.99) -> DataFrame:
@@ -85,18 +91,17 @@ def linked_vectors(embeddings: DataFrame, threshold: float = 0.95, recall: float
     rows = materialize(raw.select("vec_id", unit.alias("vec")), "vectors")
     vectors = materialize(rows.where("vec is not null").groupBy("vec").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct")
     n, size = vectors.agg(F.count("*"), F.max(F.size("vec"))).first()
-    pairs = materialize(_shortened(_start(vectors.select("id", "vec"), n, size or 1).distinct(), [F.desc("sim"), "b"]), "lists")
+    pairs = materialize(_shortened(_start(vectors.select("id", "vec"), n, size or 1, threshold).distinct(), [F.desc("sim"), "b"]), "lists")
     sampled = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDIT).select("id", "vec").toPandas()
     queries, query_ids = np.array(sampled["vec"].tolist()).reshape(len(sampled), size or 1), sampled["id"].to_numpy()
 
     def true_links(batches):
         for batch in batches:
-            x = np.array(batch.column(1).to_pylist()).reshape(batch.num_rows, -1)
-            i, j = np.nonzero(queries @ x.T >= threshold) if len(queries) and len(x) else ([], [])
+            i, j = np.nonzero(queries @ _matrix(batch.column(1)).T >= threshold) if batch.num_rows else ([], [])
             yield pa.RecordBatch.from_arrays([pa.array(query_ids[i], pa.int64()), batch.column(0).take(pa.array(j, pa.int64()))], ["id", "other"])
 
     truth = materialize(vectors.select("id", "vec").mapInArrow(true_links, "id long, other long").where("id != other"), "audit")
-    total = None
+    total, length = None, LIST
     while True:
         roots = materialize(connected_components(pairs.where(F.col("sim") >= threshold).select("a", "b")), "roots")
         ends = truth.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumnRenamed("root", "x")
@@ -105,25 +110,29 @@ def linked_vectors(embeddings: DataFrame, threshold: float = 0.95, recall: float
         before, total = total, pairs.agg(F.round(F.sum("sim"), 6)).first()[0]
         if found >= recall * wanted and before is not None or before == total:
             break
-        back = _shortened(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "sim"), [F.xxhash64("a", "b")])
+        length = min(2 * length, LONGEST)
+        back = _shortened(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "sim"), [F.xxhash64("a", "b")], length, threshold)
         around = pairs.union(back).select("a", F.col("b").alias("id")).union(vectors.select("id", "id")).distinct()
-        better = _groups(around.join(vectors.select("id", "vec"), "id"), "a")
-        pairs = materialize(_shortened(pairs.union(better).dropDuplicates(["a", "b"]), [F.desc("sim"), "b"]), "lists")
+        better = _groups(around.join(vectors.select("id", "vec"), "id"), ["a"], length, threshold)
+        pairs = materialize(_shortened(pairs.union(better).dropDuplicates(["a", "b"]), [F.desc("sim"), "b"], length, threshold), "lists")
 
     members = roots.withColumnRenamed("node", "id").join(vectors, "id")
     parts = roots.groupBy("root").agg(F.ceil(F.count("*") / TILE).alias("parts"))
     tiles = materialize(
-        members.join(parts, "root").groupBy("root", F.pmod(F.xxhash64("id"), "parts").alias("part"))
-        .agg(F.collect_list(F.struct("id", "vec", "copies")).alias("m")).select("root", "m.id", "m.vec", "m.copies"), "tiles",
+        members.join(parts, "root").groupBy("root", "parts", F.pmod(F.xxhash64("id"), "parts").alias("part"))
+        .agg(F.collect_list(F.struct("id", "vec", "copies")).alias("m"))
+        .select("root", F.ceil(F.col("parts") / TILES).alias("salts"), "part", "m.id", "m.vec", "m.copies"), "tiles",
     )
 
     def count_links(batches):
         for batch in batches:
             for ids, x, y, copies in zip(*batch.columns):
-                links = (_matrix(x) @ _matrix(y).T >= threshold) @ np.array(copies.as_py(), dtype=np.int64)
+                links = (_matrix(x.values) @ _matrix(y.values).T >= threshold) @ copies.values.to_numpy()
                 yield pa.RecordBatch.from_arrays([ids.values, pa.array(links, pa.int64())], ["id", "links"])
 
-    counted = tiles.select("root", "id", F.col("vec").alias("x")).join(tiles.select("root", F.col("vec").alias("y"), "copies"), "root")
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt")
+    others = tiles.select("root", F.pmod("part", "salts").alias("salt"), F.col("vec").alias("y"), "copies")
+    counted = tiles.select("root", salts, "id", F.col("vec").alias("x")).join(others, ["root", "salt"])
     links = counted.select("id", "x", "y", "copies").mapInArrow(count_links, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
     least = members.groupBy("root").agg(F.min("id").alias("least"))
     of_vector = materialize(
