@@ -95,8 +95,12 @@ def dump_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # the last non-blank block, with the tail of the block before it, decides truncation
     tails = meta.select("path", (F.col("block_no") + 1).alias("block_no"), F.col("tail").alias("prev_tail"))
+    # the last seven characters before trailing white space, read from the
+    # reversed block with an anchored pattern so only its end is examined
+    ending = F.reverse(F.regexp_extract(F.reverse("data"), r"^\s*(.{0,7})", 1))
     last = (
-        meta.where(~F.col("all_space"))
+        scan.blocks.where(F.col("data").rlike(r"\S"))
+        .select("path", "block_no", ending.alias("rtrimmed_tail"))
         .groupBy("path")
         .agg(F.max_by(F.struct("block_no", "rtrimmed_tail"), "block_no").alias("l"))
         .select("path", "l.block_no", "l.rtrimmed_tail")

@@ -21,7 +21,8 @@ in one task:
    stitch such records together, each group being one record.
 
 Blocks other than a file's last must hold at least as many characters as the
-longest tag minus one (six for ``</page>``), so a tag spans at most two blocks.
+longest tag minus one (six for ``</page>``), so a tag spans at most two blocks;
+the scan fails on smaller ones.
 Other record tags can be given (``Tags``), e.g. ``<doc>`` / ``</doc>``.
 
 A record is a span from a literal ``<page>`` to the first following
@@ -143,10 +144,6 @@ def _summaries(pieced: DataFrame, tags: Tags) -> DataFrame:
         (F.get(_c("cstart"), last_i) + tag_len(F.get(_c("kinds"), last_i))).alias("last_end"),
         F.size(F.filter("kinds", lambda k: k == START)).cast("bigint").alias("n_start_tags"),
         (F.instr(data, "\r\n") > 0).alias("has_crlf"),
-        # the last seven characters before trailing white space, read from the
-        # reversed block with an anchored pattern so only its end is examined
-        F.reverse(F.regexp_extract(F.reverse(data), r"^\s*(.{0,7})", 1)).alias("rtrimmed_tail"),
-        (~data.rlike(r"\S")).alias("all_space"),
     )
 
 
@@ -211,11 +208,6 @@ class DumpScan:
         self.tags = tags
         self.blocks = blocks.select("path", "block_no", "data")
         self._pieced = _block_pieces(self.blocks, tags)
-        # A block table stored as fewer row groups than there are cores would
-        # leave per-record work (extraction, tokenizing) in a few tasks; then,
-        # and only then, the in-block records are spread once after the split.
-        cores = blocks.sparkSession.sparkContext.defaultParallelism
-        self._spread = cores if self.blocks.rdd.getNumPartitions() < cores else None
         self._meta: DataFrame | None = None
 
     # -- block summaries -----------------------------------------------------
@@ -234,6 +226,9 @@ class DumpScan:
 
     def _block_meta(self, s: DataFrame) -> DataFrame:
         s = _offsets_and_next_heads(s)
+        too_small = _c("next_head").isNotNull() & (_c("n_chars") < self.tags.edge)
+        fault = F.format_string(f"block %d of %s holds fewer than {self.tags.edge} characters", "block_no", "path")
+        s = s.withColumn("n_chars", F.when(too_small, F.raise_error(fault).cast("bigint")).otherwise(_c("n_chars")))
         # a tag that starts in this block's tail and ends in the next block's head
         joined = F.concat(_c("tail"), F.coalesce(_c("next_head"), F.lit("")))
         lt = F.length("tail")
@@ -291,8 +286,7 @@ class DumpScan:
     # -- records ---------------------------------------------------------------
 
     def local_records(self) -> DataFrame:
-        records = _local_records(self._pieced, self.tags)
-        return records.repartition(self._spread) if self._spread else records
+        return _local_records(self._pieced, self.tags)
 
     def _fragments(self) -> DataFrame:
         """Edge fragments of every block that a record crossing blocks may need."""

@@ -17,7 +17,7 @@ rejected so the caller can keep it apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 STAGE_KINDS = ("tf", "df", "tfidf", "labels")
@@ -147,6 +147,29 @@ def read_stage(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejected
 
 
+def stage_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, line_no, line) of a folder written by ``write_stage``, its part files read in name order as one.
+
+    Lines are numbered by their place in an input split plus the lines of
+    earlier splits, so only one small row per split is sorted.
+    """
+    rows = spark.read.text(folder).select(
+        F.col("_metadata.file_path").alias("part"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"),
+    )
+    earlier = Window.orderBy("part", "start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = rows.groupBy("part", "start").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    splits = splits.select("part", "start", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return rows.join(splits, ["part", "start"]).select(
+        F.lit(f"{folder.rstrip('/')}/{PART_FILE}").alias("path"), (F.col("row") + F.col("shift") + 1).alias("line_no"), "line"
+    )
+
+
+def load_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of a tf, df, tfidf or labels folder, label ranks included (see ``read_stage``)."""
+    return read_stage(stage_lines(spark, folder))[0]
+
+
 def read_offsets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(one locator per (shard, doc_id) from its last parsed line, rejected lines) of IdOffset files."""
     files = lines.where(F.col("path").endswith("/IdOffset")).withColumn(
@@ -236,16 +259,30 @@ def offset_lines(locations: DataFrame) -> DataFrame:
 
 
 def write_offsets(locations: DataFrame, path: str) -> None:
-    """Write one 'id>ID:OFFSET LENGTH' line per located text, in file order; refuse an existing folder."""
+    """Write one 'id>ID:OFFSET LENGTH' line per located text, in file order; refuse an existing folder.
+
+    Each dump file gets its own folder ``dump=<path>``, so that an offset can be
+    traced to its file.
+    """
     (
         offset_lines(locations)
-        .orderBy("path", "byte_offset")
-        .select("value")
+        .withColumnRenamed("path", "dump")
+        .orderBy("dump", "byte_offset")
+        .select("dump", "value")
         .write.mode("errorifexists")
+        .partitionBy("dump")
         .text(path)
     )
 
 
+def load_offsets(spark: SparkSession, path: str) -> DataFrame:
+    """(path, byte_offset, doc_id, byte_length) of the lines that ``write_offsets`` wrote under ``path``."""
+    lines = spark.read.schema("value string, dump string").text(path)
+    return lines.select(F.col("dump").alias("path"), parse_offset_line("value").alias("p")).where("p.ok").select(
+        "path", "p.byte_offset", "p.doc_id", "p.byte_length"
+    )
+
+
 def export_pages(pages: DataFrame, path: str) -> DataFrame:
     """Write one folder per page id (``doc_id=<id>``) holding 'id TAB text'; return the rejected ids.
 

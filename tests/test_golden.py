@@ -274,7 +274,9 @@ def test_export_pages_and_offset_lines(spark, tmp_path):
     locs = spark.createDataFrame(
         [("f", 67, "2", 5), ("f", 24, "1", 3)], "path string, byte_offset long, doc_id string, byte_length long"
     )
+    locs = locs.union(spark.createDataFrame([("dumps/2024.xml", 8, "3", 1)], locs.schema))
     stages.write_offsets(locs, str(tmp_path / "offsets"))
-    assert [r["value"] for r in spark.read.text(str(tmp_path / "offsets")).collect()] == ["id>1:96 12", "id>2:268 20"]
+    assert [r["value"] for r in spark.read.text(str(tmp_path / "offsets" / "dump=f")).collect()] == ["id>1:96 12", "id>2:268 20"]
+    assert sorted(stages.load_offsets(spark, str(tmp_path / "offsets")).collect()) == sorted(locs.collect())
     with pytest.raises(Exception):
         stages.write_offsets(locs, str(tmp_path / "offsets"))
