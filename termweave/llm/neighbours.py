@@ -1,84 +1,73 @@
-"""Near-duplicate embeddings by NN-descent.
-
-Every different vector keeps a short list of its nearest neighbours. The lists
-start from buckets of random hyperplane signatures and are refined by
-comparing the members of each list with each other, since a neighbour's
-neighbour is probably a neighbour. A list that holds nothing but links is
-saturated: it may hide further ones, so it grows twofold with each round.
-Refinement ends when an audit of sampled vectors against all others finds its
-links in the graph, or when no list improves. Links over the threshold form
-components, whose members are then compared in tiles to count every link.
+"""Near-duplicate embeddings by comparing every pair of different vectors.
+
+Vectors are dealt into tiles, and every two tiles meet once, in a task that
+multiplies them as matrices. Embeddings of many dimensions leave no exact way
+to rule pairs out beforehand, so the work grows with the square of the number
+of different vectors. A pair of tiles reports one row per linked vector: how
+many links it has there, and a vector of its group. These rows give the link
+counts and the components, so a large group never costs a row per link.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.llm.components import connected_components
+from termweave.llm.simhash import join_up
 from termweave.sources.tables import load
 from termweave.storage import materialize
 
-#: Neighbours in a list, and in the longest saturated one; signature tables and the members compared per bucket.
-LIST, LONGEST, TABLES, BUCKET = 12, 192, 6, 1024
-#: Vectors per tile, tiles per join key, and vectors that the audit samples.
-TILE, TILES, AUDIT = 512, 8, 200
-_PAIRS = "a long, b long, sim double"
+#: Numbers in a tile at most (8 MB), tiles at least, and vector pairs compared in one numpy call.
+TILE, TILES, BLOCK = 1 << 20, 16, 1 << 21
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def _groups(rows: DataFrame, keys: list, length: int, threshold: float) -> DataFrame:
-    """Within each group of rows (id, vec): the nearest ``LIST`` others of each member, and linked ones up to ``length``."""
+def link_tiles(x: np.ndarray, y: np.ndarray, copies_x: np.ndarray, copies_y: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of every row of ``x`` and then of ``y`` to the other tile, and the first row of each one's group."""
+    links, parent = np.zeros(len(x) + len(y), np.int64), np.arange(len(x) + len(y))
+    rows = max(1, BLOCK // len(y))
+    for lo in range(0, len(x), rows):
+        i, j = np.nonzero(x[lo : lo + rows] @ y.T >= threshold)
+        if len(i):
+            i, j = i + lo, j + len(x)
+            links += np.bincount(i, copies_y[j - len(x)], len(links)).astype(np.int64)
+            links += np.bincount(j, copies_x[i], len(links)).astype(np.int64)
+            join_up(parent, i, j)
+    return links, parent
 
-    def nearest(batches):
-        for batch in batches:
-            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-            for ids, vecs in zip(batch.column(0), batch.column(1)):
-                ids, x = ids.values.to_numpy(), _matrix(vecs.values)
-                k = min(length, len(ids) - 1)
-                if k < 1:
-                    continue
-                sims = x @ x.T
-                np.fill_diagonal(sims, -2)
-                best = np.argpartition(-sims, k - 1, axis=1)[:, :k]
-                best = np.take_along_axis(best, np.argsort(-np.take_along_axis(sims, best, 1), axis=1), 1)
-                sims = np.take_along_axis(sims, best, 1)
-                i, place = np.nonzero((np.arange(k) < LIST) | (sims >= threshold))
-                found.append((ids[i], ids[best[i, place]], sims[i, place]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b", "sim"])
-
-    together = rows.groupBy(*keys).agg(F.collect_list(F.struct("id", "vec")).alias("m")).select("m.id", "m.vec")
-    return together.mapInArrow(nearest, "a long, b long, sim double")
-
-
-def _shortened(pairs: DataFrame, order: list, length: int = LIST, threshold: float = 2) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("a").orderBy(*order))
-    keep = (F.col("place") <= LIST) | (F.col("place") <= length) & (F.col("sim") >= threshold)
-    return pairs.withColumn("place", place).where(keep).drop("place")
-
-
-def _start(vectors: DataFrame, n: int, size: int, threshold: float) -> DataFrame:
-    bits = max(0, int(n // 256).bit_length())
-    planes = np.random.default_rng(7).normal(size=(TABLES, bits, size))
-
-    def signatures(batches):
+
+def _links(vectors: DataFrame, n: int, size: int, threshold: float) -> DataFrame:
+    """(id, links, other) for each vector (id, vec, copies) and pair of tiles with links of it; ``other`` is in its component."""
+    parts = max(TILES, -(-n * size // TILE)) | 1  # odd, so that each tile meets half of the others
+    tiles = materialize(
+        vectors.groupBy(F.pmod(F.xxhash64("id"), F.lit(parts)).alias("tile"))
+        .agg(F.collect_list(F.struct("id", "vec", "copies")).alias("m")).select("tile", "m.id", "m.vec", "m.copies"), "tiles",
+    )
+    steps = F.explode(F.sequence(F.lit(0), F.lit(parts // 2))).alias("step")
+    first = tiles.select("tile", steps, "id", "vec", "copies")
+    second = tiles.select("tile", steps, F.col("id").alias("id_y"), F.col("vec").alias("y"), F.col("copies").alias("copies_y"))
+    second = second.withColumn("tile", F.pmod(F.col("tile") - F.col("step"), F.lit(parts)))
+
+    def run(batches):
         for batch in batches:
-            x = _matrix(batch.column(1))
-            for t, plane in enumerate(planes):
-                bucket = ((x @ plane.T) > 0) @ (1 << np.arange(bits, dtype=np.int64)) if bits else np.zeros(len(x), np.int64)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(x), t)), pa.array(bucket.astype(np.int64))], ["id", "vec", "t", "bucket"])
+            for step, ids, x, copies, ids_y, y, copies_y in zip(*batch.columns):
+                ids, ids_y, copies, copies_y = (c.values.to_numpy() for c in (ids, ids_y, copies, copies_y))
+                links, first_of = link_tiles(_matrix(x.values), _matrix(y.values), copies, copies_y, threshold)
+                both = np.concatenate([ids, ids_y])
+                found = np.flatnonzero(links[: len(ids)] if step.as_py() == 0 else links)  # step 0: a tile and itself
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (both[found], links[found], both[first_of[found]])], ["id", "links", "other"])
 
-    placed = vectors.mapInArrow(signatures, "id long, vec array<double>, t long, bucket long")
-    sizes = placed.groupBy("t", "bucket").agg(F.ceil(F.count("*") / BUCKET).alias("parts"))
-    return _groups(placed.join(sizes, ["t", "bucket"]), ["t", "bucket", F.pmod(F.xxhash64("id", "t"), "parts")], LIST, threshold)
+    pairs = first.join(second.hint("merge"), ["tile", "step"]).select("step", "id", "vec", "copies", "id_y", "y", "copies_y")
+    return pairs.mapInArrow(run, "id long, links long, other long")
 
 
-def linked_vectors(embeddings: DataFrame, threshold: float = 0.95, recall: float = 0.99) -> DataFrame:
+def linked_vectors(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row of ``embeddings`` (vec_id, embedding).
 
     Vectors that are null, zero, or hold null or non-finite numbers link with
@@ -91,53 +80,13 @@ def linked_vectors(embeddings: DataFrame, threshold: float = 0.95, recall: float
     rows = materialize(raw.select("vec_id", unit.alias("vec")), "vectors")
     vectors = materialize(rows.where("vec is not null").groupBy("vec").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct")
     n, size = vectors.agg(F.count("*"), F.max(F.size("vec"))).first()
-    pairs = materialize(_shortened(_start(vectors.select("id", "vec"), n, size or 1, threshold).distinct(), [F.desc("sim"), "b"]), "lists")
-    sampled = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDIT).select("id", "vec").toPandas()
-    queries, query_ids = np.array(sampled["vec"].tolist()).reshape(len(sampled), size or 1), sampled["id"].to_numpy()
-
-    def true_links(batches):
-        for batch in batches:
-            i, j = np.nonzero(queries @ _matrix(batch.column(1)).T >= threshold) if batch.num_rows else ([], [])
-            yield pa.RecordBatch.from_arrays([pa.array(query_ids[i], pa.int64()), batch.column(0).take(pa.array(j, pa.int64()))], ["id", "other"])
-
-    truth = materialize(vectors.select("id", "vec").mapInArrow(true_links, "id long, other long").where("id != other"), "audit")
-    total, length = None, LIST
-    while True:
-        roots = materialize(connected_components(pairs.where(F.col("sim") >= threshold).select("a", "b")), "roots")
-        ends = truth.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumnRenamed("root", "x")
-        ends = ends.join(roots.select(F.col("node").alias("other"), F.col("root").alias("y")), "other", "left")
-        found, wanted = ends.agg(F.count(F.when(F.col("x") == F.col("y"), 1)), F.count("*")).first()
-        before, total = total, pairs.agg(F.round(F.sum("sim"), 6)).first()[0]
-        if found >= recall * wanted and before is not None or before == total:
-            break
-        length = min(2 * length, LONGEST)
-        back = _shortened(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "sim"), [F.xxhash64("a", "b")], length, threshold)
-        around = pairs.union(back).select("a", F.col("b").alias("id")).union(vectors.select("id", "id")).distinct()
-        better = _groups(around.join(vectors.select("id", "vec"), "id"), ["a"], length, threshold)
-        pairs = materialize(_shortened(pairs.union(better).dropDuplicates(["a", "b"]), [F.desc("sim"), "b"], length, threshold), "lists")
-
-    members = roots.withColumnRenamed("node", "id").join(vectors, "id")
-    parts = roots.groupBy("root").agg(F.ceil(F.count("*") / TILE).alias("parts"))
-    tiles = materialize(
-        members.join(parts, "root").groupBy("root", "parts", F.pmod(F.xxhash64("id"), "parts").alias("part"))
-        .agg(F.collect_list(F.struct("id", "vec", "copies")).alias("m"))
-        .select("root", F.ceil(F.col("parts") / TILES).alias("salts"), "part", "m.id", "m.vec", "m.copies"), "tiles",
-    )
-
-    def count_links(batches):
-        for batch in batches:
-            for ids, x, y, copies in zip(*batch.columns):
-                links = (_matrix(x.values) @ _matrix(y.values).T >= threshold) @ copies.values.to_numpy()
-                yield pa.RecordBatch.from_arrays([ids.values, pa.array(links, pa.int64())], ["id", "links"])
-
-    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt")
-    others = tiles.select("root", F.pmod("part", "salts").alias("salt"), F.col("vec").alias("y"), "copies")
-    counted = tiles.select("root", salts, "id", F.col("vec").alias("x")).join(others, ["root", "salt"])
-    links = counted.select("id", "x", "y", "copies").mapInArrow(count_links, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
-    least = members.groupBy("root").agg(F.min("id").alias("least"))
+    found = materialize(_links(vectors, n, size or 1, threshold), "found")
+    roots = connected_components(found.where("id != other").select(F.col("id").alias("a"), F.col("other").alias("b")))
+    least = roots.groupBy("root").agg(F.min("node").alias("least"))
+    links = found.groupBy("id").agg(F.sum("links").alias("links"))
     of_vector = materialize(
-        vectors.join(links, "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left").join(least, "root", "left")
-        .select("vec", (F.coalesce("links", "copies") - 1).alias("n_links"), F.coalesce("least", "id").alias("component_id")), "linked",
+        vectors.join(links, "id").join(roots.withColumnRenamed("node", "id"), "id", "left").join(least, "root", "left")
+        .select("vec", (F.col("links") - 1).alias("n_links"), F.coalesce("least", "id").alias("component_id")), "linked",
     )
     return rows.join(of_vector, "vec", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),

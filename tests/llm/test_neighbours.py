@@ -26,5 +26,19 @@ def test_links_match_brute_force(spark):
     assert all(got[5000 + i]["n_links"] == 0 and got[5000 + i]["kept"] for i in range(len(odd)))
 
 
+def test_groups_linked_only_at_their_edges_are_one_component(spark):
+    rng = np.random.default_rng(3)
+    centres = np.zeros((2, 32))
+    centres[:, 0], centres[:, 1] = 1, (-0.14, 0.14)
+    x = np.repeat(centres, 300, 0) + rng.normal(size=(600, 32)) * 0.012
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.95
+    assert close[:300, 300:].any()
+    rows = linked_vectors(spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(x)], "vec_id long, embedding array<double>, id string"))
+    got = sorted(rows.collect())
+    assert [r["n_links"] for r in got] == (close.sum(axis=1) - 1).tolist()
+    assert {r["component_id"] for r in got} == {0}
+
+
 def test_empty_table(spark):
     assert linked_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
