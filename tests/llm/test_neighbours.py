@@ -40,5 +40,17 @@ def test_groups_linked_only_at_their_edges_are_one_component(spark):
     assert {r["component_id"] for r in got} == {0}
 
 
+def test_rare_pairs_in_a_dense_cloud_are_found(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(12_000, 64)) + 0.7
+    partner = x[:40] + rng.normal(size=(40, 64)) * 0.36
+    x = np.concatenate([x, partner])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    pairs = {(i, int(j)) for i in range(40) for j in np.flatnonzero(unit[i] @ unit.T >= 0.95) if j != i}
+    assert len(pairs) > 20
+    rows = linked_vectors(spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(x)], "vec_id long, embedding array<double>, id string"))
+    assert {(r["component_id"], r["vec_id"]) for r in rows.where("not kept").collect()} == pairs
+
+
 def test_empty_table(spark):
     assert linked_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
