@@ -4,7 +4,7 @@ A text is measured by how it is written: shares of capitals, digits and each
 punctuation mark, word lengths, repeated words and lines. The scores are a
 linear function of those measures, learnt so that the better document of a
 labelled pair wins: logistic loss on the difference of the two. The score
-quantile that parts the labels best becomes 0.7 on the published scale.
+that parts the labels best becomes 0.7 on the published scale.
 """
 
 from __future__ import annotations
@@ -87,10 +87,12 @@ def train(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, epochs: int = 8,
             past += gradient**2
             ranking.weight -= 0.1 * gradient / np.sqrt(past)
     strength = ranking.strength(x)
-    quantiles = np.quantile(strength, np.linspace(0, 0.6, 301))
-    # The quantile with the fewest errors on either side, the middle one of equals.
-    errors = np.array([(good & (strength < q)).sum() + (~good & (strength >= q)).sum() for q in quantiles])
-    ranking.cut = float(np.median(quantiles[errors == errors.min()]))
+    levels = np.unique(strength)
+    cuts = np.append(levels[:1], (levels[1:] + levels[:-1]) / 2)
+    # The cut with the fewest errors on either side, the middle one of equals.
+    errors = np.searchsorted(np.sort(strength[good]), cuts) - np.searchsorted(np.sort(strength[~good]), cuts)
+    best = cuts[errors == errors.min()]
+    ranking.cut = float(best[len(best) // 2])
     return ranking
 
 

@@ -55,6 +55,14 @@ def test_quality(corpus):
     assert accuracy(scored, labels, "quality", 0.7) > 0.97
 
 
+@pytest.mark.parametrize("share", [0.005, 0.1, 0.5, 0.9])
+def test_quality_cut_at_any_share_of_good_documents(share):
+    x = np.random.default_rng(2).normal(size=(4000, 4))
+    good = x[:, 0] > np.quantile(x[:, 0], 1 - share)
+    predicted = quality.train(x, good).score(x) >= quality.THRESHOLD
+    assert (predicted != good).mean() < min(0.02, share / 2)
+
+
 def test_without_rows_or_labels(corpus, spark):
     docs, labels = corpus
     for d, l in ((docs, labels.limit(0)), (docs.limit(0), labels)):
