@@ -47,15 +47,15 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, fingerprint long) of every row."""
+    """(doc_id, text_hash, fingerprint long) of every row."""
 
     def run(batches):
         for batch in batches:
-            prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(2)], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(prints.view(np.int64))], ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        run, "doc_id long, fingerprint long"
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")).mapInArrow(
+        run, "doc_id long, text_hash long, fingerprint long"
     )
 
 
@@ -138,28 +138,33 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long").where("a != b")
 
 
-def near_duplicates(
-    docs: DataFrame, shingle: int = 4, radius: int = 4, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every row; component_id is its group's smallest id.
-
-    Null, empty and blank texts have fingerprint zero and link like any other.
-    Repeated rows come back as often as they went in. A row without an id
-    takes part in its group; a group of such rows only has a null component.
-    """
+def _grouped(docs: DataFrame, shingle: int, radius: int, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, text_hash, fingerprint, root, component_id) of every row; groups differ in ``root``, a fingerprint."""
     prints = materialize(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
     roots = connected_components(near_links(distinct, radius))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
     least = rooted.groupBy("root").agg(F.min("first_id").alias("least_id"))
-    grouped = rooted.join(least, "root").select("fingerprint", "least_id")
+    grouped = rooted.join(least, "root").select("fingerprint", "root", "least_id")
     # Stored first, so that the rows of a frequent fingerprint can be split over tasks in the join.
     of_print = materialize(
         distinct.join(grouped, "fingerprint", "left")
-        .select("fingerprint", F.coalesce("least_id", "first_id").alias("component_id")),
+        .select("fingerprint", F.coalesce("root", "fingerprint").alias("root"), F.coalesce("least_id", "first_id").alias("component_id")),
         "groups",
     )
-    return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(of_print, "fingerprint").select("doc_id", "text_hash", "fingerprint", "root", "component_id")
+
+
+def near_duplicates(
+    docs: DataFrame, shingle: int = 4, radius: int = 4, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """(doc_id, fingerprint, component_id) of every row; component_id is its group's smallest id.
+
+    Null, empty and blank texts have fingerprint zero and link like any other.
+    Repeated rows come back as often as they went in. A row without an id
+    takes part in its group; a group of such rows only has a null component.
+    """
+    return _grouped(docs, shingle, radius, id_col, text_col).drop("text_hash", "root")
 
 
 def without_near_copies(
@@ -167,16 +172,19 @@ def without_near_copies(
 ) -> DataFrame:
     """The rows of ``docs`` with one document left of each group: the one with the smallest id.
 
-    Of rows that repeat an id one stays. Rows without an id can't be told apart and stay.
+    Rows are told apart by id and text, so different texts under one id are judged each by its own
+    group; of rows that share both id and group one stays. Rows without an id stay.
     """
-    groups = materialize(near_duplicates(docs, shingle, radius, id_col, text_col), "groups")
-    ids = groups.where("doc_id is not null").groupBy(F.col("doc_id").alias(id_col)).agg(
-        F.count("*").alias("rows"), F.min("component_id").alias("first")
+    groups = materialize(_grouped(docs, shingle, radius, id_col, text_col), "groups")
+    ids = groups.where("doc_id is not null").groupBy(F.col("doc_id").alias(id_col), "root").agg(
+        F.min("component_id").alias("least"), F.count("*").alias("rows"), F.min("text_hash").alias("first_text"), F.collect_set("text_hash").alias("texts")
     )
-    repeated = ids.where((F.col("rows") > 1) & (F.col("first") == F.col(id_col))).select(id_col)
-    others = ids.where((F.col("rows") > 1) | (F.col("first") < F.col(id_col))).select(id_col)
-    once = docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
-    return docs.join(others, id_col, "left_anti").unionByName(once).select(*[F.col(f"`{c}`") for c in docs.columns])
+    first, key = F.col("least") == F.col(id_col), [id_col, "_text_hash"]
+    repeated = ids.where((F.col("rows") > 1) & first).select(id_col, F.col("first_text").alias("_text_hash"))
+    others = ids.where((F.col("rows") > 1) | ~first).select(id_col, F.explode("texts").alias("_text_hash"))
+    keyed = docs.withColumn("_text_hash", F.xxhash64(text_col))
+    once = keyed.join(repeated, key, "left_semi").dropDuplicates(key)
+    return keyed.join(others, key, "left_anti").unionByName(once).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

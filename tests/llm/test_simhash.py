@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 from termweave.llm.components import connected_components
-from termweave.llm.simhash import fingerprint, link_tiles, near_duplicates
+from termweave.llm.simhash import fingerprint, link_tiles, near_duplicates, without_near_copies
 
 
 def slow_fingerprint(text):
@@ -51,6 +51,13 @@ def test_groups_match_brute_force(spark):
     assert [got[i] for i in range(len(prints))] == groups_of(prints, lambda a, b: (a ^ b).bit_count() <= 4)
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(80)) for x in "abcd")
+    rows = [(1, a), (7, a), (7, b), (9, c), (9, d), (9, d), (None, a), (None, a)]
+    left = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, [(1, a), (7, b), (9, c), (9, d), (None, a), (None, a)]))
+
+
 def test_tiles_link_like_brute_force():
     rng = np.random.default_rng(1)
     seeds = rng.integers(0, 1 << 63, 40, dtype=np.uint64)
