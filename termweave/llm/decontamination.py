@@ -18,16 +18,18 @@ from pyspark.sql import functions as F
 from termweave.sources.tables import load
 from termweave.storage import materialize
 
-#: Words: runs of digits, letters a-z and everything outside ASCII, once A-Z is in lower case.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What lies between words, once A-Z is in lower case: all ASCII characters but digits and letters.
+BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _hashed_words(table: DataFrame, text: str, *keep: str) -> DataFrame:
-    """``keep`` and the hashes ``h`` of the words of ``text``; rows without words go."""
-    words = F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(WORD), F.lit(0))
-    return table.select(*keep, F.transform(words, lambda w: F.xxhash64(w)).alias("h")).where(F.size("h") > 0)
+def _words(text: str) -> Column:
+    return F.array_remove(F.split(F.translate(text, _UPPER, _LOWER), BETWEEN), "")
+
+
+def _hashed_words(table: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and the hashes ``h`` of the words of ``text``."""
+    return table.select(*keep, F.transform(_words("text"), lambda w: F.xxhash64(w)).alias("h"))
 
 
 def _places(column: str, length: int) -> Column:
@@ -68,7 +70,7 @@ def _fingerprint_runs(hashed: DataFrame, lengths: list[int], gram: int) -> DataF
 
 def _item_windows(items: DataFrame, window: int, gram: int) -> tuple[DataFrame, list[int]]:
     """(length, fingerprint, passage, item) of the benchmark's windows, and their lengths (``window`` of them at most)."""
-    hashed = materialize(_hashed_words(items, "text", "item"), "items")
+    hashed = materialize(_hashed_words(items, "item").where(F.size("h") > 0), "items")
     length = F.least(F.size("h"), F.lit(window))
     lengths = sorted(r[0] for r in hashed.select(length).distinct().collect())
     tables = []
@@ -105,15 +107,16 @@ def benchmark_hits(
     items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"), F.col("text"))
     windows, lengths = _item_windows(items, window, gram)
     keyed = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")).alias("key"), F.col(text_col).alias("text"))
-    rows = keyed.select("key", F.coalesce(F.regexp_count("text", F.lit(_WORD_ANY_CASE)), F.lit(0)).cast("long").alias("n_words"))
+    rows = keyed.select("key", F.coalesce(F.size(_words("text")), F.lit(0)).cast("long").alias("n_words"))
     no_items = F.array().cast("array<string>")
     if not lengths:
         return rows.select(F.col("key.id").alias(id_col), "n_words", F.lit(0).cast("long").alias("n_hit"), no_items.alias("items"))
 
-    runs = _fingerprint_runs(_hashed_words(keyed, "text", "key"), lengths, gram)
-    near = materialize(runs.join(windows, ["length", "fingerprint"], "left_semi").select("key", "length", "first", "count"), "near-hits")
-    around = near.groupBy("key").agg(F.collect_list(F.struct("length", "first", "count")).alias("runs"))
-    hashed = _hashed_words(keyed.join(around, "key"), "text", "key", "runs")
+    runs = _fingerprint_runs(_hashed_words(keyed, "key"), lengths, gram)
+    shared = runs.join(windows, ["length", "fingerprint"], "left_semi")
+    # Stored first: its size then tells whether the texts have to be shuffled for the next join.
+    around = materialize(shared.groupBy("key").agg(F.collect_list(F.struct("length", "first", "count")).alias("runs")), "shared")
+    hashed = _hashed_words(keyed.join(around, "key"), "key", "runs")
 
     def passages(length: int) -> Column:
         """The windows of ``length`` words in the runs, to compare as a whole."""

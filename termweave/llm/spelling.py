@@ -28,7 +28,7 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def word_runs(text: Column, shortest: int = 7) -> Column:
     """The runs of at least ``shortest`` letters in ``text``, with A-Z in lower case; null for null."""
-    return F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(f"[{LETTERS}]{{{shortest},}}"), F.lit(0))
+    return F.filter(F.split(F.translate(text, _UPPER, _LOWER), f"[^{LETTERS}]+"), lambda run: F.length(run) >= shortest)
 
 
 def _padded(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
