@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TERM_PATTERN = "[a-z]+"
+TERM_PATTERN, BETWEEN_TERMS = "[a-z]+", "[^a-z]+"
 
 
 def tokens(text: Column | str) -> Column:
     """Array of the tokens of ``text`` in text order (empty for null or letter-less text)."""
     text = F.col(text) if isinstance(text, str) else text
+    # Splitting is linear in the text; Spark's regexp_extract_all copies the text for every match.
     return F.coalesce(
-        F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0),
+        F.array_remove(F.split(F.lower(text), BETWEEN_TERMS), ""),
         F.array().cast("array<string>"),
     )
 
