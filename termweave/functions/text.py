@@ -39,3 +39,9 @@ def score_order(score: Column | str) -> Column:
     """Scores compared after rounding to 12 places, so engines that differ in the last bits agree."""
     score = F.col(score) if isinstance(score, str) else score
     return F.round(score, 12)
+
+
+def trim_space(text: Column | str) -> Column:
+    """``text`` without white space, as Unicode defines it, at both ends."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.regexp_replace(text, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")

@@ -140,3 +140,24 @@ def split_valid_revisions(revisions: DataFrame) -> tuple[DataFrame, DataFrame]:
         *REVISION_COLUMNS, status.alias("reason")
     )
     return clean, rejected
+
+
+MERGED_COLUMNS = ["rev_id", "page_id", "rev_ts", "title", "ns", "text"]
+
+
+def newest_of_sources(feed: DataFrame, dump: DataFrame) -> DataFrame:
+    """One row per page over both tables: its newest revision with its ``source``, and its number of revisions.
+
+    A revision in both counts once, as the feed has it. A missing rev_ts is the earliest. The order of
+    rows and of loading does not matter.
+    """
+    only_dumped = dump.join(feed.select("rev_id"), "rev_id", "left_anti")
+    both = feed.select(*MERGED_COLUMNS, F.lit("feed").alias("source")).unionByName(
+        only_dumped.select(*MERGED_COLUMNS, F.lit("dump").alias("source"))
+    )
+    # As in current_pages, the count is apart, so that only the newest texts are shuffled.
+    newest = both.groupBy("page_id").agg(F.max_by(F.struct("rev_id", "rev_ts", "title", "ns", "text", "source"), revision_order()).alias("r"))
+    numbers = both.groupBy("page_id").agg(F.count_distinct("rev_id").alias("n_revisions"))
+    return newest.join(numbers, "page_id").select(
+        "page_id", "r.rev_id", "r.rev_ts", "r.title", "r.ns", "r.text", "r.source", "n_revisions"
+    )

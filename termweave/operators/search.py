@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termweave.functions.text import non_empty, score_order
+from termweave.functions.text import non_empty, score_order, trim_space
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -103,3 +103,35 @@ def top_k(df: DataFrame, order: list, k: int) -> DataFrame:
     """
     best = df.orderBy(*order).limit(k)
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
+def _with_one_left_out(word: str) -> F.Column:
+    """Hashes of a word and of all words that one deletion makes of it, each once."""
+    kept = lambda i: F.concat(F.left(F.col(word), i - 1), F.substring(F.col(word), i + 1, F.length(word)))
+    shorter = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.xxhash64(kept(i)))
+    return F.array_distinct(F.concat(F.array(F.xxhash64(word)), shorter))
+
+
+def suggestions(queries: DataFrame, labels: DataFrame) -> DataFrame:
+    """(query, suggestion, edits, n_pages, ...) for ``queries`` that are a label but for case, space or one character.
+
+    The suggestion is the label with the fewest edits, then the most pages, then the first in order.
+    Two words at most one edit apart have a common form with at most one character left out, so labels
+    and queries meet in an equi-join on those forms; the edits are then counted. Other columns are kept.
+    """
+    terms = labels.where(non_empty("term")).groupBy("term").agg(F.count_distinct("doc_id").alias("n_pages"))
+    named = queries.withColumn("word", trim_space(F.lower("query"))).where("word != ''")
+    # Only words about as long as some label can match; pasted paragraphs end here.
+    sizes = terms.select(F.explode(F.array(*[F.length("term") + d for d in (-1, 0, 1)])).alias("size")).distinct()
+    words = named.select("word", F.length("word").alias("size")).distinct().join(sizes, "size", "left_semi")
+    close = words.select("word", F.explode(_with_one_left_out("word")).alias("form")).join(
+        terms.select("term", "n_pages", F.explode(_with_one_left_out("term")).alias("form")), "form"
+    )
+    edits = F.levenshtein("word", "term", 1)
+    best = close.select("word", "term", "n_pages", edits.alias("edits")).where("edits >= 0").groupBy("word").agg(
+        F.min(F.struct("edits", (-F.col("n_pages")).alias("rarity"), "term")).alias("best")
+    )
+    return named.join(best, "word").select(
+        "query", F.col("best.term").alias("suggestion"), "best.edits", (-F.col("best.rarity")).alias("n_pages"),
+        *[c for c in queries.columns if c != "query"],
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave import storage
-from termweave.operators import clustering, logs, revisions as rv, scoring, search
+from termweave.operators import clustering, links, logs, revisions as rv, scoring, search
 from termweave.sources.tables import load
 
 
@@ -59,6 +59,12 @@ def verify_revision_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return rv.verify_revision_checksums(_revisions(spark, data_dir))
 
 
+def page_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current page with its links and its rank among all pages by the links between them."""
+    pages = storage.materialize(rv.latest_values(_revisions(spark, data_dir), title=F.col("title"), text=F.col("text")), "pages")
+    return links.link_rank(pages, storage.materialize(links.page_links(pages), "links"))
+
+
 # --- scoring -----------------------------------------------------------------
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +173,18 @@ def search_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.search_misses(requests, search.answered_requests(requests, _labels(spark, data_dir)))
 
 
+def search_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For queries that found nothing, the label that they probably meant."""
+    requests, labels = load(spark, data_dir, "search_requests"), storage.materialize(_labels(spark, data_dir), "labels")
+    missed = logs.search_misses(requests, search.answered_requests(requests, labels)).select("query", "n_requests")
+    return search.suggestions(missed, labels).select("query", "suggestion", "edits", "n_pages", "n_requests")
+
+
+def search_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per query, whether searchers then opened a page, and whether the search had found it."""
+    return logs.search_clicks(load(spark, data_dir, "search_requests"), load(spark, data_dir, "page_requests"), _labels(spark, data_dir))
+
+
 def daily_search_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each day's searches that found at least one page."""
     requests = load(spark, data_dir, "search_requests")

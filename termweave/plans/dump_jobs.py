@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from termweave import storage
 from termweave.operators import dump_pages as dp
-from termweave.operators import scoring, search
+from termweave.operators import revisions, scoring, search
 from termweave.sources import stages
 from termweave.functions.tags import text_start
 from termweave.sources.dump import DumpScan, read_char_ranges
@@ -216,3 +216,13 @@ def dump_to_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     storage.store(rejected, os.path.join(out, "rejected"))
     table = rows.dropDuplicates(["rev_id"])
     return storage.store(table, os.path.join(out, "revisions"))
+
+
+def dump_and_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest revision of every page over the dump files and the revision feed, stored as one page table."""
+    out = storage.scratch_path(spark, "merged-pages")
+    parsed, rejected = dp.parse_revisions(_scan(spark, data_dir).records().select("path", "record"))
+    storage.store(rejected, os.path.join(out, "rejected"))
+    # Parsed once: the revisions are read for the newest one and for their number.
+    dumped = storage.store(parsed.select(*revisions.MERGED_COLUMNS), os.path.join(out, "dump-revisions"))
+    return storage.store(revisions.newest_of_sources(load(spark, data_dir, "revisions"), dumped), os.path.join(out, "pages"))

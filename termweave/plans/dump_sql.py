@@ -110,3 +110,17 @@ preq AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id) AS
 SELECT p.request_id, p.page_ref, l.doc_id IS NOT NULL AS found, l.text
 FROM preq p LEFT JOIN latest l ON l.doc_id = p.page_ref
 """
+
+# Over the view ``dumped``: the typed revisions of the dump files.
+DUMP_AND_FEED_PAGES = """
+WITH both_sources AS (
+  SELECT DISTINCT ON (rev_id) page_id, rev_id, rev_ts, title, ns::INTEGER AS ns, text, 'feed' AS source FROM revisions
+  UNION ALL
+  SELECT page_id, rev_id, rev_ts, title, ns::INTEGER, text, 'dump' FROM dumped WHERE rev_id NOT IN (SELECT rev_id FROM revisions)
+)
+SELECT page_id, rev_id, rev_ts, title, ns, text, source, n_revisions FROM (
+  SELECT *, count(*) OVER (PARTITION BY page_id)::BIGINT AS n_revisions,
+         row_number() OVER (PARTITION BY page_id ORDER BY rev_ts DESC NULLS LAST, rev_id DESC) AS place
+  FROM both_sources)
+WHERE place = 1
+"""

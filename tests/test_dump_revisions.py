@@ -48,3 +48,11 @@ def test_matches_python_xml_parser(spark, data_root, folder):
     path = os.path.join(data_root, folder)
     records = duck(path).execute(dump_sql.SCAN_RECORDS).df()["record"].tolist()
     assert_same_rows(dump_jobs.dump_to_revisions(spark, path), _brute_force(records))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_newest_revision_over_dump_and_feed(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    con = duck(path)
+    con.register("dumped", _brute_force(con.execute(dump_sql.SCAN_RECORDS).df()["record"].tolist()))
+    assert_same_rows(dump_jobs.dump_and_feed_pages(spark, path), con.execute(dump_sql.DUMP_AND_FEED_PAGES).df())
