@@ -124,3 +124,34 @@ SELECT page_id, rev_id, rev_ts, title, ns, text, source, n_revisions FROM (
   FROM both_sources)
 WHERE place = 1
 """
+
+INDEX_DUMP_FILES = "WITH " + DUMP_CTES + """,
+file_counts AS (
+  SELECT path, doc_id, term, count(*) AS n FROM (
+    SELECT path, doc_id, unnest(regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), '[a-z]+')) AS term
+    FROM valid WHERE NOT regexp_matches(doc_id, '[\\t\\r\\n]'))
+  GROUP BY ALL
+),
+file_scores AS (
+  SELECT path, doc_id, term, n / sum(n) OVER (PARTITION BY path, doc_id) * ln(
+    (SELECT count(DISTINCT doc_id) FROM file_counts s WHERE s.path = c.path)::DOUBLE / count(*) OVER (PARTITION BY path, term)) AS tfidf
+  FROM file_counts c
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY path, doc_id ORDER BY round(tfidf, 12) DESC, term) AS rank FROM file_scores WHERE tfidf > 0
+)
+SELECT p.path, p.doc_id, s.rank::INTEGER AS rank, coalesce(r.term, '') AS term
+FROM (SELECT DISTINCT path, doc_id FROM file_counts) p CROSS JOIN (SELECT unnest([1, 2, 3]) AS rank) s
+LEFT JOIN ranked r USING (path, doc_id, rank)
+"""
+
+SEARCH_DUMP_TEXTS = "WITH " + DUMP_CTES + """,
+located AS (
+  SELECT doc_id, path, (record_offset + strlen(substr(record, 1, text_start - 1)))::BIGINT AS byte_offset, strlen(text)::BIGINT AS byte_length, text,
+         row_number() OVER (PARTITION BY doc_id ORDER BY path DESC, record_offset DESC) AS place
+  FROM valid
+)
+SELECT DISTINCT l.term AS query, doc_id, path, byte_offset, byte_length, text
+FROM labels l JOIN located USING (doc_id)
+WHERE place = 1 AND l.term IN (SELECT query FROM search_requests WHERE query <> '')
+"""

@@ -248,6 +248,35 @@ def write_stage(lines: DataFrame, path: str, kind: str) -> None:
     write_lines(lines, path, order)
 
 
+def write_file_stages(lines: DataFrame, path: str, order: list) -> None:
+    """Write the lines (dump, key, value) of many dump files, each file's in a folder ``dump=<path>``; refuse an existing folder.
+
+    Lines with the same key lie in one part file, in the given order.
+    """
+    (
+        lines.repartitionByRange("dump", "key").sortWithinPartitions("dump", *order)
+        .select("dump", F.concat_ws("\t", "key", "value").alias("value"))
+        .write.mode("errorifexists")
+        .partitionBy("dump")
+        .text(path)
+    )
+
+
+def load_file_stages(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Typed rows of the lines that ``write_file_stages`` wrote: dump and the fields of a tf, df, tfidf or labels line."""
+    lines = spark.read.schema("value string, dump string").text(path)
+    if kind != "labels":
+        parsed = parse_df_line("value") if kind == "df" else parse_scored_line("value")
+        return lines.select("dump", parsed.alias("p")).where("p.ok").select("dump", "p.*").drop("ok")
+    placed = lines.select(
+        "dump", parse_label_line("value").alias("p"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("row")
+    )
+    in_order = Window.partitionBy("dump", "doc_id").orderBy("start", "row")
+    return placed.where("p.ok").select("dump", "p.doc_id", "p.term", "start", "row").select(
+        "dump", "doc_id", F.row_number().over(in_order).cast("int").alias("rank"), "term"
+    )
+
+
 def offset_lines(locations: DataFrame) -> DataFrame:
     """(path, byte_offset, value) offset lines 'id>ID:OFFSET LENGTH' with both numbers times 4."""
     return locations.select(
@@ -258,8 +287,8 @@ def offset_lines(locations: DataFrame) -> DataFrame:
     )
 
 
-def write_offsets(locations: DataFrame, path: str) -> None:
-    """Write one 'id>ID:OFFSET LENGTH' line per located text, in file order; refuse an existing folder.
+def write_offsets(locations: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write one 'id>ID:OFFSET LENGTH' line per located text, in file order; by default refuse an existing folder.
 
     Each dump file gets its own folder ``dump=<path>``, so that an offset can be
     traced to its file.
@@ -269,7 +298,7 @@ def write_offsets(locations: DataFrame, path: str) -> None:
         .withColumnRenamed("path", "dump")
         .orderBy("dump", "byte_offset")
         .select("dump", "value")
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .partitionBy("dump")
         .text(path)
     )
