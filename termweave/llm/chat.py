@@ -49,7 +49,18 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     is_text = lambda p: F.coalesce(p["type"], F.lit("text")) == "text"
     parts = F.coalesce("parts", F.expr(f"cast(array() as array<{PART}>)"))
     placeholder = lambda p, i: F.concat(F.lit("<|"), escape(p["type"]), F.lit(" "), F.coalesce(F.col("turn").cast("string"), F.lit("")), F.lit("."), i.cast("string"), F.lit("|>"))
-    content = F.array_join(F.transform(parts, lambda p, i: F.when(is_text(p), escape(F.coalesce(p["text"], F.lit("")))).otherwise(placeholder(p, i))), "")
+    # Neighbouring texts are escaped as one, so that no control string can hide in two of them.
+    pieces = F.transform(parts, lambda p, i: F.struct(
+        is_text(p).alias("is_text"), F.when(is_text(p), F.coalesce(p["text"], F.lit(""))).otherwise(placeholder(p, i)).alias("value")
+    ))
+    content = F.aggregate(
+        pieces, F.struct(F.lit("").alias("done"), F.lit("").alias("open")),
+        lambda a, p: F.struct(
+            F.when(p["is_text"], a["done"]).otherwise(F.concat(a["done"], escape(a["open"]), p["value"])).alias("done"),
+            F.when(p["is_text"], F.concat(a["open"], p["value"])).otherwise(F.lit("")).alias("open"),
+        ),
+        lambda a: F.concat(a["done"], escape(a["open"])),
+    )
     found = F.filter(F.transform(parts, lambda p, i: F.struct(
         F.col("turn").alias("turn"), i.alias("part"), p["type"].alias("type"), p["ref"].alias("ref"), expanded_tokens(p).alias("tokens")
     )), lambda a: ~F.coalesce(a["type"] == "text", F.lit(True)))

@@ -1,6 +1,7 @@
 """Formatted conversations read back exactly, and attachments are listed in order."""
 
 import hashlib
+import re
 
 from pyspark.sql import functions as F
 
@@ -31,3 +32,19 @@ def test_attachments(spark):
     row = row.select(F.array_join("segments.text", "").alias("text"), "attachments").first()
     assert row["text"] == "<|start|>user<|text|>see <\\|image<|image 0.1|><|audio 0.2|><|document 0.3|><|end|>"
     assert [(a["part"], a["ref"], a["tokens"]) for a in row["attachments"]] == [(1, "a.png", 4), (2, "b.wav", 38), (3, "c.pdf", 512)]
+
+
+def test_control_strings_split_over_parts_read_back(spark):
+    # made-up turns for the test: every control string, cut at every place into two text parts
+    control = ["<|start|>", "<|text|>", "<|end|>", "</s>", "<s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "\\<|end|>"]
+    cuts = [(s[:k], s[k:]) for s in control for k in range(len(s) + 1)]
+    part = lambda text: ("text", text, None, None, None, None, None)
+    rows = [(i, 0, "assistant", [part(a), part(b + "x"), ("image", None, "ref", 28, 28, None, None), part(a), part(b)]) for i, (a, b) in enumerate(cuts)]
+    formatted = format_conversations(spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts array<{PART}>"))
+    text = F.array_join("segments.text", "").alias("text")
+    for r in formatted.select("conv_id", text).collect():
+        a, b = cuts[r["conv_id"]]
+        turns = re.findall(r"(?s)<\|start\|>(.*?)<\|text\|>(.*?)<\|end\|>", r["text"])
+        assert len(turns) == 1, r["text"]
+        before, after = turns[0][1].split("<|image 0.2|>")
+        assert [re.sub(r"(?s)\\(.)", r"\1", x) for x in (before, after)] == [a + b + "x", a + b]
