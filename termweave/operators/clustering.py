@@ -2,10 +2,9 @@
 
 Pages are unit-length tf-idf vectors. Each round assigns every page to the
 centroid with the largest dot product and recomputes centroids as the
-normalised sum of their pages, until no page changes cluster (or a round
-limit is reached). Centroids keep only their ``max_terms`` heaviest terms, so
-the centroid table has at most k x max_terms rows whatever the vocabulary and
-is broadcast to the postings, which never shuffle for the assignment.
+normalised sum of their pages. Rounds go on while the pages' total similarity
+to their centroids rises; it cannot rise for ever, as there are finitely many
+ways to assign the pages. Centroids keep all their terms and are joined by term.
 """
 
 from __future__ import annotations
@@ -23,20 +22,18 @@ def unit_vectors(tfidf: DataFrame) -> DataFrame:
     return nonzero.select("doc_id", "term", (F.col("tfidf") / norm).alias("w"))
 
 
-def _centroids(vectors: DataFrame, assignment: DataFrame, max_terms: int) -> DataFrame:
+def _centroids(vectors: DataFrame, assignment: DataFrame) -> DataFrame:
     sums = (
         vectors.join(assignment.select("doc_id", "cluster"), "doc_id")
         .groupBy("cluster", "term").agg(F.sum("w").alias("w"))
     )
-    heaviest = Window.partitionBy("cluster").orderBy(F.col("w").desc(), F.col("term").asc())
-    kept = sums.withColumn("r", F.row_number().over(heaviest)).where(F.col("r") <= max_terms)
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("cluster")))
-    return kept.select("cluster", "term", (F.col("w") / norm).alias("cw"))
+    norms = sums.groupBy("cluster").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    return sums.join(norms, "cluster").select("cluster", "term", (F.col("w") / F.col("norm")).alias("cw"))
 
 
 def _assign(vectors: DataFrame, centroids: DataFrame) -> DataFrame:
     scores = (
-        vectors.join(F.broadcast(centroids), "term")
+        vectors.join(centroids, "term")
         .groupBy("doc_id", "cluster").agg(F.sum(F.col("w") * F.col("cw")).alias("similarity"))
     )
     best = scores.groupBy("doc_id").agg(
@@ -50,7 +47,7 @@ def _assign(vectors: DataFrame, centroids: DataFrame) -> DataFrame:
     )
 
 
-def spherical_kmeans(tfidf: DataFrame, k: int = 8, max_terms: int = 500, max_rounds: int = 20) -> DataFrame:
+def spherical_kmeans(tfidf: DataFrame, k: int = 8) -> DataFrame:
     """(doc_id, cluster, similarity) for every page with a non-zero vector.
 
     Seeds are the k pages with the smallest hash of their id, a deterministic
@@ -62,15 +59,11 @@ def spherical_kmeans(tfidf: DataFrame, k: int = 8, max_terms: int = 500, max_rou
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(k)
         .withColumn("cluster", F.row_number().over(Window.orderBy(F.xxhash64("doc_id"), "doc_id")) - 1)
     )
-    centroids = _centroids(vectors, seeds, max_terms)
-    assignment = storage.cut_lineage(_assign(vectors, centroids))
-    for _ in range(max_rounds):
-        centroids = _centroids(vectors, assignment, max_terms)
-        fresh = storage.cut_lineage(_assign(vectors, centroids))
-        moved = fresh.join(assignment.select("doc_id", F.col("cluster").alias("before")), "doc_id").where(
-            F.col("cluster") != F.col("before")
-        )
-        assignment = fresh
-        if moved.isEmpty():
+    assignment, total = seeds, -1.0
+    while True:
+        fresh = storage.cut_lineage(_assign(vectors, _centroids(vectors, assignment.where("cluster >= 0"))))
+        reached = fresh.agg(F.sum("similarity")).first()[0] or 0.0
+        if reached <= total * (1 + 1e-12):  # sums of doubles differ in their last digits
             break
+        assignment, total = fresh, reached
     return assignment.select("doc_id", F.col("cluster").cast("int").alias("cluster"), "similarity")

@@ -104,7 +104,7 @@ def corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """idf = ln(N / df) of every term."""
-    return _index(spark, data_dir).inverse_document_frequency
+    return _index(spark, data_dir, shared=True).inverse_document_frequency
 
 
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def label_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term with df, collection frequency and idf."""
-    index = _index(spark, data_dir)
+    index = _index(spark, data_dir, shared=True)
     return scoring.vocabulary_stats(index.term_counts, index.corpus_size)
 
 
@@ -236,5 +236,5 @@ def top_requested_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic clusters of the current pages: spherical k-means on tf-idf, rounds until no page moves."""
+    """Topic clusters of the current pages: spherical k-means on tf-idf, rounds while they bring pages closer."""
     return clustering.spherical_kmeans(_index(spark, data_dir, shared=True).tf_idf, k=8)
