@@ -8,8 +8,8 @@ continues with the first unapplied batch, and a day that has received more
 rows since is applied again.
 
 The page table reduces all pending days in one job and then commits them one by
-one in date order. The index refreshes its labels for ``days_per_commit`` days
-at once, because every refresh scores all pages anew.
+one in date order. ``update_index`` refreshes the labels with every commit, for
+``days_per_commit`` days at once; ``daily_index`` keeps the index of every day.
 """
 
 from __future__ import annotations
@@ -142,18 +142,15 @@ def merge_batches(revisions: DataFrame, root: str) -> DataFrame:
         )
         number = F.create_map(*[F.lit(x) for i, key in enumerate(keys, n + 1) for x in (date.fromisoformat(key.split()[0]), i)])
         daily.select(number[F.col("day")].alias("commit"), "w.*").write.mode("overwrite").parquet(log.snapshot(n + 1, "days"))
-        for i, key in enumerate(keys, n + 1):
-            log.commit(i, [key])
+        log.commit_each(n + 1, keys)
     return merged_pages(log)
 
 
 def merged_pages(log: storage.CommitLog) -> DataFrame:
     """The current-page table of ``merge_batches`` after its last commit."""
     spark, (n, _) = log.spark, log.latest()
-    base = n
-    while base and not storage.table_exists(spark, log.snapshot(base, "pages")):
-        base -= 1
-    parts = [log.snapshot(i, "days") for i in range(base + 1, n + 1) if storage.table_exists(spark, log.snapshot(i, "days"))]
+    base = max(log.stored("pages"), default=0)
+    parts = [log.snapshot(i, "days") for i in log.stored("days", after=base)]
     pages = spark.read.parquet(log.snapshot(base, "pages")) if base else spark.createDataFrame([], PAGE_SCHEMA)
     if n == base:
         return pages
@@ -296,9 +293,3 @@ def update_index(revisions: DataFrame, root: str, k: int = 3, days_per_commit: i
         update_index_batch(log, _batch(revisions, keys[at : at + size]), keys[at : at + size], k)
         at += size
     return stored_labels(revisions.sparkSession, log)
-
-
-def incremental_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels of the current pages: an index of the first day, brought up to date with all days since."""
-    root = storage.scratch_path(spark, "incremental-index")
-    return update_index(load(spark, data_dir, "revisions"), root, days_per_commit=None).select("doc_id", "rank", "term", "tfidf")

@@ -131,7 +131,8 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 class CommitLog:
     """Numbered commits under ``root/_commits``: each lists the batches that it applied.
 
-    A commit file is written only after the tables it stands for are complete, so
+    A file holds one commit or, from a run that applies many batches, one a paragraph; it bears
+    the number of its first. A commit file is written only after the tables it stands for are complete, so
     a stopped job resumes from the last commit and re-applying a committed
     batch is skipped. Every file is read once per log object.
     """
@@ -145,7 +146,7 @@ class CommitLog:
     def latest(self) -> tuple[int, list[str]]:
         """The number of the last commit and the keys of all batches applied so far, in order."""
         while (text := read_text_file(self.spark, self._file(self._read + 1))) is not None:
-            self._read += 1
+            self._read += len(text.strip("\n").split("\n\n"))
             self._applied += [line for line in text.splitlines() if line]
         return self._read, list(self._applied)
 
@@ -160,8 +161,19 @@ class CommitLog:
         paths = [self.snapshot(b, base)] if b > 0 else []
         return paths + [self.snapshot(i, delta) for i in range(b + 1, n + 1)]
 
+    def stored(self, name: str, after: int = 0) -> list[int]:
+        """Numbers after ``after``, up to the last commit, under which a complete table ``name`` lies, from one listing of the folder."""
+        jvm, hpath, fs = _fs(self.spark, self.root)
+        found = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+        numbers = sorted(int(v[1:]) for v in found if v[:1] == "v" and v[1:].isdigit())
+        return [n for n in numbers if after < n <= self.latest()[0] and table_exists(self.spark, self.snapshot(n, name))]
+
     def commit(self, n: int, keys: list[str]) -> None:
         write_text_file(self.spark, self._file(n), "\n".join(keys) + "\n")
 
+    def commit_each(self, n: int, keys: list[str]) -> None:
+        """Commit every batch on its own, in order, the first one under the number ``n``."""
+        write_text_file(self.spark, self._file(n), "\n\n".join(keys) + "\n")
+
     def _file(self, n: int) -> str:
         return os.path.join(self.root, "_commits", f"{n:08d}")
