@@ -66,3 +66,59 @@ def link_rank(pages: DataFrame, links: DataFrame, damping: float = 0.85, precisi
     return weights.join(count("target_id", "n_in"), "page_id", "left").join(n_out, "page_id", "left").select(
         "page_id", "title", number("n_in"), number("n_out"), (F.col("weight") / F.lit(total)).alias("score")
     )
+
+
+def _follow(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Follow (page_id, at) pointers until they leave the table: the (page_id, at, hops) that do, and those that go round.
+
+    Each round doubles the pointers, so a chain of n pages takes log2(n) rounds. Every round some chain
+    ends; when none does, only loops are left. ``hops`` counts the pages on the way, the first included.
+    """
+    steps, before = steps.select("page_id", "at", F.lit(1).cast("long").alias("hops")), None
+    while True:
+        further = steps.select(F.col("page_id").alias("at"), F.col("at").alias("next"), F.col("hops").alias("more"), F.lit(True).alias("open"))
+        joined = materialize(steps.join(further, "at", "left"), "pointers")
+        still = joined.where("open").count()
+        if still in (0, before):
+            columns = ("page_id", "at", "hops")
+            return joined.where("open is null").select(*columns), joined.where("open").select(*columns)
+        before = still
+        steps = joined.select(
+            "page_id", F.when(F.col("open"), F.col("next")).otherwise(F.col("at")).alias("at"), (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops")
+        )
+
+
+def _loop_hops(steps: DataFrame) -> DataFrame:
+    """(page_id, hops) for pages whose pointers ``steps`` (page_id, at) all end in loops: the different pages on the way."""
+    ahead, n = steps.select("page_id", "at", F.col("page_id").alias("least")), steps.count()
+    for _ in range(max(1, n).bit_length()):
+        further = ahead.select(F.col("page_id").alias("at"), F.col("at").alias("next"), F.col("least").alias("other"))
+        ahead = materialize(ahead.join(further, "at").select("page_id", F.col("next").alias("at"), F.least("least", "other").alias("least")), "loops")
+    # After as many steps as there are pages, every pointer is on a loop, and every page of a loop is pointed at.
+    on_loop = ahead.select(F.col("at").alias("page_id")).distinct().join(ahead.select("page_id", "least"), "page_id")
+    sizes = on_loop.join(on_loop.groupBy("least").agg(F.count("*").alias("size")), "least").select(F.col("page_id").alias("at"), "size")
+    ways, _ = _follow(steps.join(on_loop, "page_id", "left_anti"))
+    entered = ways.unionByName(on_loop.select("page_id", F.col("page_id").alias("at"), F.lit(0).cast("long").alias("hops")))
+    return entered.join(sizes, "at").select("page_id", (F.col("hops") + F.col("size")).alias("hops"))
+
+
+def resolve_redirects(pages: DataFrame) -> DataFrame:
+    """(page_id, title, status, final_id, final_title, n_hops) for each page of ``pages`` that redirects to another.
+
+    Redirects are followed through further ones: to a page that is none ('found'), to a title that no page
+    has ('missing'), or round in a loop ('loop'). ``n_hops`` counts the different redirects on the way.
+    """
+    target = F.regexp_extract("text", REDIRECT, 1)
+    named = pages.select("page_id", _linked_name(target).alias("name"), target.alias("target")).where("target != ''")
+    steps = materialize(named.join(_ids_by_name(pages), "name", "left").select("page_id", F.col("id").alias("at")), "redirects")
+    ended, looping = _follow(steps)
+    found = ended.select("page_id", F.when(F.col("at").isNull(), "missing").otherwise("found").alias("status"), F.col("at").alias("final_id"), "hops")
+    if not looping.isEmpty():
+        in_loops = materialize(steps.join(looping, "page_id", "left_semi"), "looping")
+        loops = _loop_hops(in_loops).select("page_id", F.lit("loop").alias("status"), F.lit(None).cast("long").alias("final_id"), "hops")
+        found = found.unionByName(loops)
+    titles = pages.select("page_id", "title")
+    final = titles.select(F.col("page_id").alias("final_id"), F.col("title").alias("final_title"))
+    return found.join(titles, "page_id").join(final, "final_id", "left").select(
+        "page_id", "title", "status", "final_id", "final_title", F.col("hops").cast("int").alias("n_hops")
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termweave.functions.text import non_empty, score_order, trim_space
+from termweave.functions.text import non_empty, score_order, tokens, trim_space
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -135,3 +135,23 @@ def suggestions(queries: DataFrame, labels: DataFrame) -> DataFrame:
         "query", F.col("best.term").alias("suggestion"), "best.edits", (-F.col("best.rarity")).alias("n_pages"),
         *[c for c in queries.columns if c != "query"],
     )
+
+
+def multi_word_search(queries: DataFrame, tfidf: DataFrame, df: DataFrame, k: int = 10) -> DataFrame:
+    """(query, rank, doc_id, score): the ``k`` best pages that contain all words of a query of two words or more.
+
+    The score is the sum of the words' tf-idf. Pages are taken from the postings of a query's rarest
+    word, and only these are looked up for the others, so a frequent word never brings all its pages.
+    Queries with the same words are answered once.
+    """
+    words = F.array_sort(F.array_distinct(tokens("query")))
+    asked = queries.where("query is not null").select("query").distinct().select("query", words.alias("words")).where(F.size("words") > 1)
+    known = asked.select("words").distinct().select("words", F.explode("words").alias("term")).join(df, "term")
+    rarest = known.groupBy("words").agg(F.min(F.struct("df", "term")).alias("rarest"), F.count("*").alias("n")).where(F.col("n") == F.size("words"))
+    candidates = rarest.select("words", F.col("rarest.term").alias("term")).join(tfidf, "term").select("words", "doc_id")
+    scored = candidates.select("words", "doc_id", F.explode("words").alias("term")).join(tfidf, ["doc_id", "term"]).groupBy("words", "doc_id").agg(
+        F.count("*").alias("n"), F.sum("tfidf").alias("score")
+    ).where(F.col("n") == F.size("words"))
+    order = Window.partitionBy("words").orderBy(score_order("score").desc(), F.col("doc_id").asc())
+    best = scored.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    return asked.join(best, "words").select("query", "rank", "doc_id", "score")

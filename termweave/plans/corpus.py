@@ -59,9 +59,18 @@ def verify_revision_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return rv.verify_revision_checksums(_revisions(spark, data_dir))
 
 
+def _titled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return storage.materialize(rv.latest_values(_revisions(spark, data_dir), title=F.col("title"), text=F.col("text")), "pages")
+
+
+def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every redirect among the current pages, with the page that it finally leads to."""
+    return links.resolve_redirects(_titled_pages(spark, data_dir))
+
+
 def page_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current page with its links and its rank among all pages by the links between them."""
-    pages = storage.materialize(rv.latest_values(_revisions(spark, data_dir), title=F.col("title"), text=F.col("text")), "pages")
+    pages = _titled_pages(spark, data_dir)
     return links.link_rank(pages, storage.materialize(links.page_links(pages), "links"))
 
 
@@ -203,6 +212,13 @@ def ranked_term_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def multi_word_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every searched query of several words, the ten best pages that contain all of them."""
+    index = _index(spark, data_dir, shared=True)
+    tfidf = storage.materialize(index.tf_idf, "tfidf")
+    return search.multi_word_search(load(spark, data_dir, "search_requests"), tfidf, index.document_frequency, 10)
+
+
 def _page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rv.latest_values(_revisions(spark, data_dir), text=F.col("text")).where(F.col("text").isNotNull())
 

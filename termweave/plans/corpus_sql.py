@@ -181,3 +181,18 @@ SELECT rk::INTEGER AS rank, page_id, title, n_requests FROM (
   JOIN cur c ON CAST(c.page_id AS VARCHAR) = f.page_ref)
 WHERE rk <= 20
 """
+
+MULTI_WORD_SEARCH = "WITH " + CORPUS_CTES + """,
+asked AS (
+  SELECT query, list_distinct(regexp_extract_all(lower(replace(query, 'İ', 'i' || chr(775))), '[a-z]+')) AS words
+  FROM (SELECT DISTINCT query FROM search_requests WHERE query IS NOT NULL)
+),
+hits AS (
+  SELECT query, doc_id, sum(tfidf) AS score
+  FROM (SELECT query, len(words) AS n, unnest(words) AS term FROM asked WHERE len(words) > 1) JOIN tfidf USING (term)
+  GROUP BY query, n, doc_id HAVING count(*) = n
+)
+SELECT query, place::INTEGER AS rank, doc_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query ORDER BY round(score, 12) DESC, doc_id) AS place FROM hits)
+WHERE place <= 10
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termweave import storage
 from termweave.functions.text import non_empty, score_order
-from termweave.operators import search
+from termweave.operators import scoring, search
 from termweave.sources import stages
 from termweave.sources.tables import load
 
@@ -141,6 +141,26 @@ def label_job(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return result
 
 
+def merge_index_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of one index over all shards, from their tf lines; df, tfidf and labels lines written.
+
+    Scores of different shards can't be compared, as each knows its own corpus only, so df and N are
+    counted anew. An id in several shards counts as its last shard has it.
+    """
+    tf = storage.materialize(_parsed_scores(spark, _lines(spark, data_dir), "tf", "merge-shards"), "shard-tf")
+    last = tf.groupBy("doc_id").agg(F.max("shard").alias("shard"))
+    postings = tf.join(last, ["doc_id", "shard"], "left_semi").groupBy("doc_id", "term").agg(F.max("value").alias("tf"))
+    postings = storage.materialize(postings, "merged-tf")
+    df, n_docs = scoring.document_frequency(postings), scoring.corpus_size(postings)
+    tfidf = storage.materialize(scoring.tf_idf(postings, scoring.inverse_document_frequency(df, n_docs)), "merged-tfidf")
+    labels = storage.materialize(scoring.top_terms(tfidf), "merged-labels")
+    out = storage.scratch_path(spark, "merged-stages")
+    slots = scoring.label_slots(tfidf, labels)
+    for kind, lines in (("df", stages.df_lines(df, n_docs)), ("tfidf", stages.scored_lines(tfidf, "tfidf")), ("labels", stages.label_lines(slots))):
+        stages.write_stage(lines, f"{out}/{kind}", kind)
+    return labels
+
+
 def _stored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, term) of every labels line with a non-empty term."""
     files = _lines(spark, data_dir).where(

@@ -107,3 +107,17 @@ SELECT DISTINCT s.request_id, s.query, l.doc_id
 FROM sreq s JOIN labels l ON s.query = l.term
 WHERE ends_with(l.path, '/labels/part-r-00000') AND l.term <> ''
 """
+
+MERGE_INDEX_SHARDS = "WITH " + STAGE_CTES + """,
+kept AS (
+  SELECT doc_id, term, max(value) AS tf
+  FROM (SELECT *, max(shard) OVER (PARTITION BY doc_id) AS last_shard FROM scored WHERE kind = 'tf')
+  WHERE shard = last_shard GROUP BY doc_id, term
+),
+merged AS (
+  SELECT doc_id, term, tf * ln((SELECT count(DISTINCT doc_id) FROM kept)::DOUBLE / count(*) OVER (PARTITION BY term)) AS tfidf FROM kept
+)
+SELECT doc_id, place::INTEGER AS rank, term, tfidf FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY round(tfidf, 12) DESC, term) AS place FROM merged WHERE tfidf > 0)
+WHERE place <= 3
+"""

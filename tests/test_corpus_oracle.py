@@ -14,7 +14,7 @@ JOBS = [
     "label_slots", "vocabulary_stats", "keyword_index", "label_popularity", "keyword_search",
     "search_result_pages", "search_miss_report", "daily_search_hit_rate",
     "top_search_keywords_daily", "ranked_term_search", "page_lookup",
-    "page_request_outcomes_daily", "top_requested_pages",
+    "page_request_outcomes_daily", "top_requested_pages", "multi_word_search",
 ]
 
 

@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, duck
 
 JOBS = [
     "read_stage", "read_offsets", "df_job", "tfidf_job", "label_job",
-    "keyword_index_load", "keyword_search_service",
+    "keyword_index_load", "keyword_search_service", "merge_index_shards",
 ]
 
 
