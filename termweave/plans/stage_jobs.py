@@ -141,6 +141,64 @@ def label_job(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return result
 
 
+def _recomputed(last: DataFrame) -> DataFrame:
+    """(shard, kind, doc_id, key, number, label): df, tfidf and labels as they follow from the shard's stored earlier stage."""
+    of_kind = lambda kind: last.where(F.col("kind") == kind)
+    no_label, no_id = F.lit(None).cast("string").alias("label"), F.lit("").alias("doc_id")
+    entry = lambda kind, *columns: [F.lit(kind).alias("kind"), *columns]
+    tf, size = of_kind("tf"), F.col("key") == stages.CORPUS_SIZE_KEY
+    df = tf.groupBy("shard", "key").agg(F.count("*").alias("n")).unionByName(
+        tf.groupBy("shard").agg(F.count_distinct("doc_id").alias("n")).select("shard", F.lit(stages.CORPUS_SIZE_KEY).alias("key"), "n")
+    )
+    stored_df = of_kind("df").where("number > 0").select("shard", "key", F.col("number").alias("df"))
+    idf = stored_df.where(~size).join(stored_df.where(size).select("shard", F.col("df").alias("n")), "shard").select(
+        "shard", "key", F.log(F.col("n") / F.col("df")).alias("idf")
+    )
+    scores = tf.join(idf, ["shard", "key"]).withColumn("number", F.col("number") * F.col("idf"))
+    page = F.struct("shard", "doc_id").alias("doc_id")
+    tfidf = of_kind("tfidf").select(page, F.col("key").alias("term"), F.col("number").alias("tfidf"))
+    slots = scoring.label_slots(tfidf, scoring.top_terms(tfidf))
+    return (
+        df.select("shard", *entry("df", no_id, "key", F.col("n").cast("double").alias("number"), no_label))
+        .unionByName(scores.select("shard", *entry("tfidf", "doc_id", "key", "number", no_label)))
+        .unionByName(slots.select("doc_id.shard", *entry(
+            "labels", "doc_id.doc_id", F.col("rank").cast("string").alias("key"), F.lit(None).cast("double").alias("number"), F.col("term").alias("label")
+        )))
+    )
+
+
+def stage_files_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shard and stage: how many stored entries agree with those recomputed from its earlier stages, and how many don't.
+
+    The entries that disagree are stored with both values. Of repeated keys the last line counts.
+    """
+    rows, rejected = stages.read_stage(_lines(spark, data_dir))
+    _quarantine(spark, rejected, "stage-check")
+    is_label = F.col("kind") == "labels"
+    key = F.when(is_label, F.col("rank").cast("string")).otherwise(F.col("term")).alias("key")
+    last = storage.materialize(
+        rows.groupBy(stages.shard_of().alias("shard"), "kind", F.coalesce("doc_id", F.lit("")).alias("doc_id"), key).agg(
+            F.max_by(F.struct(F.col("value").alias("number"), F.when(is_label, F.col("term")).alias("label")), "line_no").alias("v")
+        ).select("shard", "kind", "doc_id", "key", "v.*"), "stage-entries",
+    )
+    value = F.struct("number", "label")
+    keys = ["shard", "kind", "doc_id", "key"]
+    both = last.where("kind != 'tf'").select(*keys, value.alias("stored")).join(
+        _recomputed(last).select(*keys, value.alias("recomputed")), keys, "full"
+    )
+    a, b = F.col("stored.number"), F.col("recomputed.number")
+    equal = F.when(F.col("kind") == "labels", F.col("stored.label") == F.col("recomputed.label")).when(F.col("kind") == "df", a == b).otherwise(
+        F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b))
+    )
+    outcome = F.when(F.col("stored").isNull(), "missing").when(F.col("recomputed").isNull(), "extra").when(equal, "equal").otherwise("different")
+    judged = storage.materialize(both.withColumn("outcome", outcome), "stage-outcomes")
+    storage.store(judged.where("outcome != 'equal'"), storage.scratch_path(spark, "stage-disagreements"))
+    outcomes = ("equal", "different", "missing", "extra")
+    counts = judged.groupBy("shard", "kind").agg(*[F.count_if(F.col("outcome") == o).alias(f"n_{o}") for o in outcomes])
+    shards = last.select("shard").distinct().select("shard", F.explode(F.array(*map(F.lit, ("df", "tfidf", "labels")))).alias("kind"))
+    return shards.join(counts, ["shard", "kind"], "left").select("shard", "kind", *[F.coalesce(f"n_{o}", F.lit(0)).cast("long").alias(f"n_{o}") for o in outcomes])
+
+
 def merge_index_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of one index over all shards, from their tf lines; df, tfidf and labels lines written.
 
