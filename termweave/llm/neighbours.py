@@ -46,12 +46,12 @@ def _links(vectors: DataFrame, n: int, size: int, threshold: float) -> DataFrame
     """(id, links, other) for each vector (id, vec, copies) and pair of tiles with links of it; ``other`` is in its component."""
     parts = max(TILES, -(-n * size // TILE)) | 1  # odd, so that each tile meets half of the others
     tiles = materialize(
-        vectors.groupBy(F.pmod(F.xxhash64("id"), F.lit(parts)).alias("tile"))
-        .agg(F.collect_list(F.struct("id", "vec", "copies")).alias("m")).select("tile", "m.id", "m.vec", "m.copies"), "tiles",
+        vectors.groupBy(F.size("vec").alias("size"), F.pmod(F.xxhash64("id"), F.lit(parts)).alias("tile"))
+        .agg(F.collect_list(F.struct("id", "vec", "copies")).alias("m")).select("size", "tile", "m.id", "m.vec", "m.copies"), "tiles",
     )
     steps = F.explode(F.sequence(F.lit(0), F.lit(parts // 2))).alias("step")
-    first = tiles.select("tile", steps, "id", "vec", "copies")
-    second = tiles.select("tile", steps, F.col("id").alias("id_y"), F.col("vec").alias("y"), F.col("copies").alias("copies_y"))
+    first = tiles.select("size", "tile", steps, "id", "vec", "copies")
+    second = tiles.select("size", "tile", steps, F.col("id").alias("id_y"), F.col("vec").alias("y"), F.col("copies").alias("copies_y"))
     second = second.withColumn("tile", F.pmod(F.col("tile") - F.col("step"), F.lit(parts)))
 
     def run(batches):
@@ -63,7 +63,7 @@ def _links(vectors: DataFrame, n: int, size: int, threshold: float) -> DataFrame
                 found = np.flatnonzero(links[: len(ids)] if step.as_py() == 0 else links)  # step 0: a tile and itself
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (both[found], links[found], both[first_of[found]])], ["id", "links", "other"])
 
-    pairs = first.join(second.hint("merge"), ["tile", "step"]).select("step", "id", "vec", "copies", "id_y", "y", "copies_y")
+    pairs = first.join(second.hint("merge"), ["size", "tile", "step"]).select("step", "id", "vec", "copies", "id_y", "y", "copies_y")
     return pairs.mapInArrow(run, "id long, links long, other long")
 
 
@@ -71,7 +71,8 @@ def linked_vectors(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row of ``embeddings`` (vec_id, embedding).
 
     Vectors that are null, zero, or hold null or non-finite numbers link with
-    nothing. Equal vectors are compared once and counted as often as they occur.
+    nothing, and vectors of different lengths not with each other. Equal vectors
+    are compared once and counted as often as they occur.
     """
     raw = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("e"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))

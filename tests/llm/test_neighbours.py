@@ -54,3 +54,9 @@ def test_rare_pairs_in_a_dense_cloud_are_found(spark):
 
 def test_empty_table(spark):
     assert linked_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_vectors_of_different_lengths_do_not_link(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.0, 0.1]), (5, [1.0]), (6, []), (7, [2.0])]
+    got = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 0.95).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (1, 5), 6: (0, 6), 7: (1, 5)}
