@@ -119,30 +119,43 @@ def _local_records(pieced: DataFrame, tags: Tags) -> DataFrame:
     )
 
 
-def _summaries(pieced: DataFrame, tags: Tags) -> DataFrame:
-    """One small row per block: lengths, edges and its first / last in-block tag."""
-    events = F.filter(
-        F.sequence(F.lit(0), F.size("pieces") - 1), lambda i: F.get(_c("kinds"), i) > 0
+def _outer_tags(blocks: DataFrame, tags: Tags) -> DataFrame:
+    """Add each block's first and last whole tag, ``first`` and ``last`` (kind, pos), or null.
+
+    Plain string searches find them, so only ``_block_pieces`` splits the text.
+    """
+
+    def tag_at(tag: str, kind: int, pos: Column) -> Column:
+        return F.when(F.instr("data", tag) > 0, F.struct(pos.cast("bigint").alias("pos"), F.lit(kind).alias("kind")))
+
+    def first(tag: str, kind: int) -> Column:
+        return tag_at(tag, kind, F.instr("data", tag) - 1)
+
+    def last(tag: str, kind: int) -> Column:
+        return tag_at(tag, kind, F.length("data") - F.length(F.substring_index("data", tag, -1)) - len(tag))
+
+    return blocks.select(
+        "path", "block_no", "data",
+        F.least(first(tags.start, START), first(tags.end, END)).alias("first"),
+        F.greatest(last(tags.start, START), last(tags.end, END)).alias("last"),
     )
-    first_i = F.get(events, 0)
-    last_i = F.get(events, F.size(events) - 1)
 
-    def tag_len(k: Column) -> Column:
-        return F.when(k == START, F.lit(len(tags.start))).otherwise(F.lit(len(tags.end)))
 
+def _summaries(blocks: DataFrame, tags: Tags) -> DataFrame:
+    """One small row per block: lengths, edges and its first / last in-block tag."""
     data = _c("data")
-    return pieced.select(
+    without_starts = F.length(F.replace(data, F.lit(tags.start), F.lit("")))
+    return _outer_tags(blocks, tags).select(
         "path", "block_no",
         F.length(data).cast("bigint").alias("n_chars"),
         F.octet_length(data).cast("bigint").alias("n_bytes"),
         F.substring(data, 1, tags.edge).alias("head"),
         F.substring(data, F.greatest(F.length(data) - tags.edge + 1, F.lit(1)), tags.edge).alias("tail"),
-        F.get(_c("kinds"), first_i).alias("first_kind"),
-        F.get(_c("cstart"), first_i).alias("first_pos"),
-        F.get(_c("kinds"), last_i).alias("last_kind"),
-        F.get(_c("cstart"), last_i).alias("last_pos"),
-        (F.get(_c("cstart"), last_i) + tag_len(F.get(_c("kinds"), last_i))).alias("last_end"),
-        F.size(F.filter("kinds", lambda k: k == START)).cast("bigint").alias("n_start_tags"),
+        _c("first.kind").alias("first_kind"),
+        _c("first.pos").alias("first_pos"),
+        _c("last.kind").alias("last_kind"),
+        _c("last.pos").alias("last_pos"),
+        ((F.length(data) - without_starts) / len(tags.start)).cast("bigint").alias("n_start_tags"),
         (F.instr(data, "\r\n") > 0).alias("has_crlf"),
     )
 
@@ -220,7 +233,7 @@ class DumpScan:
         instead of re-splitting the block data for every use.
         """
         if self._meta is None:
-            summaries = cut_lineage(_summaries(self._pieced, self.tags))
+            summaries = cut_lineage(_summaries(self.blocks, self.tags))
             self._meta = cut_lineage(self._block_meta(summaries))
         return self._meta
 
@@ -291,14 +304,8 @@ class DumpScan:
     def _fragments(self) -> DataFrame:
         """Edge fragments of every block that a record crossing blocks may need."""
         data = _c("data")
-        s = self._pieced.select(
-            "path", "block_no", "data",
-            F.filter(F.sequence(F.lit(0), F.size("pieces") - 1), lambda i: F.get(_c("kinds"), i) > 0).alias("ev"),
-            "kinds", "cstart",
-        )
-        first_i, last_i = F.get(_c("ev"), 0), F.get(_c("ev"), F.size("ev") - 1)
-        first_kind, first_pos = F.get(_c("kinds"), first_i), F.get(_c("cstart"), first_i)
-        last_kind, last_pos = F.get(_c("kinds"), last_i), F.get(_c("cstart"), last_i)
+        first_kind, first_pos = _c("first.kind"), _c("first.pos")
+        last_kind, last_pos = _c("last.kind"), _c("last.pos")
         n = F.length(data)
         edge, end_len = self.tags.edge, len(self.tags.end)
         p_end = F.when(first_kind == END, first_pos + end_len).otherwise(F.least(first_pos, F.lit(edge)))
@@ -310,8 +317,8 @@ class DumpScan:
             F.struct(F.lit(0).cast("bigint").alias("lo"), F.substring(data, 1, p_end.cast("int")).alias("frag")),
             F.struct(q_lo.cast("bigint").alias("lo"), data.substr(q_lo.cast("int") + 1, n).alias("frag")),
         )
-        frags = F.when(F.size("ev") == 0, whole).otherwise(edges)
-        return s.select("path", "block_no", F.explode(frags).alias("f"), F.octet_length(data).alias("n_bytes")).select(
+        frags = F.when(_c("first").isNull(), whole).otherwise(edges)
+        return _outer_tags(self.blocks, self.tags).select("path", "block_no", F.explode(frags).alias("f"), F.octet_length(data).alias("n_bytes")).select(
             "path", "block_no", _c("f.lo").alias("frag_lo"), _c("f.frag").alias("frag"), "n_bytes"
         )
 
