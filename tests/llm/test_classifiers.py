@@ -79,3 +79,12 @@ def test_max_pooling_stays_inside_a_document():
     together = net.score(numbers, net.shares())
     assert together == pytest.approx([net.score([d], net.shares())[0] for d in numbers])
     assert together.argmax() == 2
+
+
+def test_words_outside_the_vocabulary_are_learnt():
+    docs = [toxicity.words_of(pa.scalar(t)) for t in ("plain text", "plain zargmu text")]
+    net = toxicity.untrained(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0), 0.5)
+    numbers = [net.numbers(d) for d in docs]
+    toxicity.train(net, numbers * 100, np.array([0, 1] * 100, dtype=float), epochs=40, rate=0.5)
+    plain, toxic = net.score(numbers, net.shares())
+    assert plain < 0.3 < 0.7 < toxic
