@@ -61,9 +61,10 @@ def join_alike(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner"
 
 
 def _permuted(index: Column, blocks: Column, source: Column) -> Column:
-    """A pseudorandom permutation of 0 … blocks-1, another for each source; exact up to 2^33 blocks."""
+    """A pseudorandom permutation of 0 … blocks-1, another for each source. Products are decimals, which hold any count of blocks."""
     multiplier = F.coalesce(*[F.when(blocks % p != 0, F.lit(p)) for p in PRIMES])
-    return (index * (multiplier % blocks) + F.pmod(F.xxhash64(source), blocks)) % blocks
+    product = index.cast("decimal(19,0)") * (multiplier % blocks).cast("decimal(10,0)")
+    return ((product + F.pmod(F.xxhash64(source), blocks)) % blocks).cast("long")
 
 
 def mix(
@@ -157,9 +158,15 @@ def mixed_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
 
 
 def words_taken(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document the mix takes, beside its source's size and target."""
+    """How many words of every document the mix takes, beside its source's size and target.
+
+    ``shards`` lists the output shards that these words go to, as (shard, words); null if none are taken.
+    """
     placed, taken = mix(load(spark, data_dir, "documents"))
-    of_doc = taken.groupBy("doc_id", "copy", "source").agg(F.sum("words").alias("taken"))
-    return join_alike(placed, of_doc, "doc_id", "copy", "source", how="left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+    keys = ["doc_id", "copy", "source"]
+    of_doc = taken.groupBy(*keys, "shard").agg(F.sum("words").alias("words")).groupBy(*keys).agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("shard", "words"))).alias("shards")
+    )
+    return join_alike(placed, of_doc, *keys, how="left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "shards"
     )

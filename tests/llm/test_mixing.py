@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from termweave.llm.mixing import mix, mixed_documents, source_targets
+from termweave.llm.mixing import _permuted, mix, mixed_documents, source_targets, words_taken
 
 SCHEMA = "doc_id long, text string, source string, size long"
 
@@ -69,3 +69,28 @@ def test_mixed_texts_hold_the_words_taken(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert mix(empty)[0].count() == 0 and mixed_documents(empty).count() == 0
+
+
+def test_every_shard_draws_from_each_source_by_its_share(spark):
+    table = spark.range(3000).selectExpr("id AS doc_id", "repeat('w ', 40) AS text", "if(id % 3 = 0, 'a', 'b') AS source")
+    drawn = mix(table, block=8, shards=8)[1].groupBy("source", "shard").agg((F.sum("words") / 8).alias("n")).toPandas()
+    assert len(drawn) == 16
+    for _, own in drawn.groupby("source"):
+        mean = own["n"].sum() / 8
+        assert own["n"].nunique() > 1 and (own["n"] - mean).abs().max() < 5 * mean**0.5
+
+
+def test_words_taken_by_shard(spark, tmp_path):
+    rows, table = docs(spark)
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    got = words_taken(spark, str(tmp_path)).collect()
+    assert len(got) == len(rows)
+    assert all(r["taken"] == sum(s["words"] for s in r["shards"] or []) <= 2 * r["size"] for r in got)
+
+
+@pytest.mark.parametrize("blocks", [1, 97, 999_999_937, 1 << 34, (1 << 50) + 3])
+def test_blocks_are_permuted_at_any_size(spark, blocks):
+    n = min(blocks, 500)
+    index = spark.range(blocks - n, blocks).select(_permuted(F.col("id"), F.lit(blocks), F.lit("a")).alias("at"))
+    found = {r["at"] for r in index.collect()}
+    assert len(found) == n and min(found) >= 0 and max(found) < blocks
