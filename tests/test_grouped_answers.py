@@ -1,6 +1,8 @@
 """Answers to a keyword that is asked often and labels many pages stay grouped until they are listed."""
 
+from termweave import storage
 from termweave.operators import search
+from termweave.streaming import jobs
 
 
 def _made_up(spark):
@@ -19,3 +21,16 @@ def test_few_groups_hold_all_answers(spark, monkeypatch):
     assert answers.columns == ["request_id", "query", "doc_id", "title"]
     assert answers.count() == answers.distinct().count() == 300 * 200
     assert answers.where("title = concat('Page ', doc_id)").count() == 300 * 200
+
+
+def test_a_stream_stores_groups_and_answers_once(spark):
+    requests, labels = _made_up(spark)
+    arrivals, sink, checkpoint = (storage.scratch_path(spark, n) for n in ("arrivals", "sink", "checkpoint"))
+    for part in (requests.where("request_id < 200"), requests):
+        part.write.mode("append").parquet(arrivals)
+        query = jobs.start_keyword_search(spark.readStream.schema(requests.schema).parquet(arrivals), labels, sink, checkpoint)
+        query.processAllAvailable()
+        query.stop()
+    assert spark.read.parquet(sink).count() == 2
+    answers = jobs.read_answers(spark, sink)
+    assert answers.count() == answers.distinct().count() == 300 * 200
