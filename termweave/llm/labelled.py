@@ -1,4 +1,4 @@
-"""Which documents a classifier may learn from, and a bounded sample of them."""
+"""Which documents a classifier may learn from, all of them or a bounded sample."""
 
 from __future__ import annotations
 
@@ -11,12 +11,24 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """(doc_id, label, text, lang) of up to ``rows`` labelled documents in a fixed random order of ids."""
-    chosen = (
+def _usable(labels: DataFrame, label: str) -> DataFrame:
+    return (
         labels.where(~held_out()).where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("doc_id").agg(F.max(label).alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     )
+
+
+def _texts(docs: DataFrame) -> DataFrame:
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
-    return docs.select("doc_id", "text", lang.alias("lang")).join(F.broadcast(chosen), "doc_id")
+    return docs.select("doc_id", "text", lang.alias("lang"))
+
+
+def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """(doc_id, label, text, lang) of every labelled document that may be learnt from."""
+    return _texts(docs).join(_usable(labels, label), "doc_id")
+
+
+def sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """(doc_id, label, text, lang) of up to ``rows`` labelled documents in a fixed random order of ids."""
+    chosen = _usable(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    return _texts(docs).join(F.broadcast(chosen), "doc_id")

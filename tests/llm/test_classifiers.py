@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from termweave.llm import quality, toxicity
-from termweave.llm.labelled import held_out
+from termweave.llm.labelled import held_out, labelled
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 
@@ -48,6 +48,18 @@ def test_toxicity(corpus):
     assert len(left & set(range(0, 1200, 6))) < 10 and len(left) > 980 and {None, 5000, 5001, 5002} <= left
 
 
+def test_toxicity_learnt_in_shares(corpus, monkeypatch):
+    docs, labels = corpus
+    monkeypatch.setattr(toxicity, "SHARE", 250)
+    assert accuracy(toxicity.score(docs, toxicity.fit(docs, labels)[0]), labels, "toxic", 0.3) > 0.97
+
+
+def test_every_labelled_row_is_learnt_from(spark):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "'some words' AS text")
+    labels = spark.range(9000).selectExpr("id AS doc_id", "0 AS toxic")
+    assert labelled(docs, labels, "toxic").count() == labels.where(~held_out()).count() > 6000
+
+
 def test_quality(corpus):
     docs, labels = corpus
     scored = quality.score(docs, quality.fit(docs, labels))
