@@ -23,8 +23,14 @@ from termweave.sources.dump import DumpScan, read_char_ranges
 from termweave.sources.tables import load
 
 
+#: Requests for one page that are answered from one copy of its text, about.
+ANSWERS = 1_000
+
+
 def _scan(spark: SparkSession, data_dir: str) -> DumpScan:
-    return DumpScan(load(spark, data_dir, "dump_blocks"))
+    """The scan of the dump blocks, dealt out once: a table stored as one row group is read by one task."""
+    blocks = load(spark, data_dir, "dump_blocks").select("path", "block_no", "data")
+    return DumpScan(storage.materialize(blocks.repartition("path", "block_no"), "dump-blocks"))
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,13 +180,16 @@ def page_fetch_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged page request answered with the page text read from the dump, or not found.
 
     Pages are located first: (file, character span of the text, blocks it
-    lies in), the last record of an id winning. Requests join these small
-    locators, and only the blocks of requested pages are read and sliced.
+    lies in), the last record of an id winning. Only the blocks of requested
+    pages are read and sliced. A page asked for often has many answers with the
+    same long text, so they are dealt out, each share with a copy of the text.
+    Every task answers with its longest texts first: writers guess from earlier
+    rows how many more they can hold, and would run out of memory where long
+    texts follow short ones.
     """
     scan = _scan(spark, data_dir)
-    recs = scan.records()
     start_in_record = text_start("record") - 1
-    located = dp.valid_pages(dp.extract_pages(recs)).select(
+    located = dp.valid_pages(dp.extract_pages(scan.records())).select(
         "doc_id",
         F.struct("path", F.struct("block_no", "local_char")).alias("order"),
         F.struct(
@@ -191,20 +200,25 @@ def page_fetch_service(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     latest = located.groupBy("doc_id").agg(F.max_by("loc", "order").alias("loc"))
     requests = search.distinct_requests(load(spark, data_dir, "page_requests")).select("request_id", "page_ref")
-    answered = requests.join(latest.withColumnRenamed("doc_id", "page_ref"), "page_ref", "left")
-    offs = scan.block_meta().select(F.col("path").alias("p"), F.col("block_no").alias("b"), "n_chars_before")
-    wanted = (
-        answered.where(F.col("loc").isNotNull()).select(F.col("page_ref").alias("key"), "loc.*").distinct()
-        .join(offs, (F.col("path") == F.col("p")) & (F.col("first_block") == F.col("b")))
-        .select(
-            "key", "path", "first_block", "last_block",
-            (F.col("n_chars_before") + F.col("local_start")).alias("start"),
-            (F.col("n_chars_before") + F.col("local_start") + F.col("n_chars")).alias("stop"),
-        )
+    shares = F.ceil(F.count("*") / ANSWERS).cast("int").alias("shares")
+    asked = storage.materialize(
+        latest.select(F.col("doc_id").alias("page_ref"), "loc.*").join(requests.groupBy("page_ref").agg(shares), "page_ref"), "asked-pages"
+    )
+    offs = scan.block_meta().select("path", F.col("block_no").alias("first_block"), "n_chars_before")
+    start = F.col("n_chars_before") + F.col("local_start")
+    wanted = asked.join(offs, ["path", "first_block"]).select(
+        F.struct("page_ref", "n_chars", "shares").alias("key"), "path", "first_block", "last_block",
+        start.alias("start"), (start + F.col("n_chars")).alias("stop"),
+    )
+    # Sorted for the merge join by these keys, the longest texts come first and requests without a page last.
+    order = F.coalesce(-F.col("n_chars"), F.lit(0)).alias("order")
+    texts = read_char_ranges(scan, wanted).select("key.*", "text").select(
+        order, "page_ref", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "text"
     )
-    texts = read_char_ranges(scan, wanted).withColumnRenamed("key", "page_ref")
-    return answered.join(texts, "page_ref", "left").select(
-        "request_id", "page_ref", F.col("loc").isNotNull().alias("found"), "text"
+    share = F.pmod(F.xxhash64("request_id"), F.coalesce("shares", F.lit(ANSWERS))).cast("int").alias("share")
+    answered = requests.join(asked.select("page_ref", "n_chars", "shares"), "page_ref", "left").select("request_id", order, "page_ref", share)
+    return answered.join(texts.hint("merge"), ["order", "page_ref", "share"], "left").select(
+        "request_id", "page_ref", (F.col("order") < 0).alias("found"), "text"
     )
 
 
