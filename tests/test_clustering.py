@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from termweave import storage
 from termweave.operators import clustering
 from termweave.plans import corpus
 
@@ -26,3 +27,12 @@ def test_only_pages_without_a_common_term_stay_outside(spark):
     rows = clustering.spherical_kmeans(table, k=4).collect()
     assert {r["doc_id"] for r in rows} == set(range(20)) and all(r["cluster"] >= 0 for r in rows)
     assert clustering.spherical_kmeans(table.limit(0)).collect() == []
+
+
+def test_rounds_shuffle_sums_not_vectors(spark):
+    # made-up scores for the test
+    scores = [(d, f"word{(d * 7 + t) % 30}", 1.0 + t) for d in range(200) for t in range(10)]
+    vectors = storage.cut_lineage(clustering.unit_vectors(spark.createDataFrame(scores, "doc_id long, term string, tfidf double")))
+    seeds = storage.cut_lineage(spark.range(4).select(F.col("id").alias("doc_id"), F.col("id").alias("cluster")))
+    plan = clustering._assign(vectors, clustering._centroids(vectors, seeds, 4), 4)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
