@@ -25,7 +25,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """(doc_id, label, text, lang) of every labelled document that may be learnt from."""
-    return _texts(docs).join(_usable(labels, label), "doc_id")
+    return _texts(docs).where(~held_out()).join(_usable(labels, label).hint("merge"), "doc_id")
 
 
 def sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:

@@ -60,6 +60,16 @@ def test_every_labelled_row_is_learnt_from(spark):
     assert labelled(docs, labels, "toxic").count() == labels.where(~held_out()).count() > 6000
 
 
+def test_weights_and_thresholds_come_from_all_labelled_rows(corpus, monkeypatch):
+    docs, labels = corpus
+    learnt, judged = [], []
+    train_shares, thresholds = toxicity._train_shares, toxicity._thresholds
+    monkeypatch.setattr(toxicity, "_train_shares", lambda rows, *a: learnt.append(rows.count()) or train_shares(rows, *a))
+    monkeypatch.setattr(toxicity, "_thresholds", lambda scored, *a: judged.append(scored.count()) or thresholds(scored, *a))
+    toxicity.fit(docs, labels)
+    assert {*learnt, *judged} == {labelled(docs, labels, "toxic").count()}
+
+
 def test_quality(corpus):
     docs, labels = corpus
     scored = quality.score(docs, quality.fit(docs, labels))
