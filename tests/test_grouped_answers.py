@@ -23,6 +23,14 @@ def test_few_groups_hold_all_answers(spark, monkeypatch):
     assert answers.where("title = concat('Page ', doc_id)").count() == 300 * 200
 
 
+def test_the_same_pages_follow_for_each_request(spark, monkeypatch):
+    monkeypatch.setattr(search, "RUN", 10)
+    rows = search.listed_answers(search.grouped_answers(*_made_up(spark))).collect()
+    runs = [[r["doc_id"] for r in rows[at : at + 10]] for at in range(0, len(rows), 10)]
+    assert len(rows) == 300 * 200 and all(len({r["request_id"] for r in rows[at : at + 10]}) == 1 for at in range(0, len(rows), 10))
+    assert runs[:300] == [runs[0]] * 300
+
+
 def test_a_stream_stores_groups_and_answers_once(spark):
     requests, labels = _made_up(spark)
     arrivals, sink, checkpoint = (storage.scratch_path(spark, n) for n in ("arrivals", "sink", "checkpoint"))
