@@ -8,7 +8,7 @@ longest length left, and a bitset subset-sum search over the lengths left
 finds the multiset that fills the rest of the window closest to capacity. A
 planned window is repeated as often as its lengths last, so the plan stays
 small too. Each piece then finds its window from its rank among the pieces of
-its length.
+its length. The pieces themselves stay where they were cut.
 """
 
 from __future__ import annotations
@@ -77,13 +77,17 @@ def plan_windows(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return rows
 
 
+#: Documents whose pieces are handed on at once.
+DOCUMENTS = 256
+
+
 def _pieces(capacity: int, end_id: int, tokenizer_path: str, with_ids: bool):
     """Cut the documents of a partition; a piece's rank counts earlier pieces of its length there."""
 
     def run(batches):
         encode, part = encoder(tokenizer_path).ids, TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
-        for batch in batches:
+        for batch in (b.slice(at, DOCUMENTS) for b in batches for at in range(0, b.num_rows, DOCUMENTS)):
             out = {k: [] for k in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "rank")}
             pieces = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -129,12 +133,14 @@ def pack(
     per_part = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = per_part.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
+    # One row for each partition of the input, with at most ``capacity`` numbers.
+    bases = bases.groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("length", "base"))).alias("bases"))
     counts = {r["length"]: r["n"] for r in per_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = docs.sparkSession.createDataFrame(
         plan_windows(counts, capacity),
         "length long, first long, end long, copies long, first_sequence long, first_offset long",
     )
-    ranked = pieces.join(bases, ["length", "part"]).withColumn("rank", F.col("rank") + F.col("base"))
+    ranked = pieces.join(F.broadcast(bases), "part").withColumn("rank", F.col("rank") + F.col("bases")[F.col("length")]).drop("bases")
     # The plan has a few rows for each length up to the capacity, at any corpus size.
     placed = ranked.join(
         F.broadcast(plan.withColumnRenamed("length", "of")),

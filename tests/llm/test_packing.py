@@ -60,3 +60,15 @@ def test_pieces_hold_all_tokens(spark):
 
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string"), TOKENIZER).count() == 0
+
+
+def test_token_ids_are_not_shuffled(spark):
+    docs = spark.range(40).selectExpr("id AS doc_id", "repeat('some words ', int(id)) AS text").repartition(8)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = pack(docs, TOKENIZER, with_ids=True)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+        assert out.where("start = 0").count() == 40
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
