@@ -131,6 +131,26 @@ def _monthly(spans: DataFrame, months: DataFrame) -> DataFrame:
     return spans.select("*", F.explode(F.sequence("step", F.coalesce(F.col("until") - 1, last))).alias("month"))
 
 
+def _contenders(tf: DataFrame, idf: DataFrame, months: DataFrame, k: int = 3) -> DataFrame:
+    """The rows of ``tf``, cut where years end, whose term can be among the page's ``k`` best in some month.
+
+    Over a year a term's score lies between tf times its lowest idf and tf times its highest; a term
+    whose highest score is below the lowest ones of ``k`` others labels the page in no month.
+    """
+    year = F.floor(F.col("month") / 12).alias("year")
+    bounds = idf.groupBy("term", year).agg(F.min("idf").alias("lowest"), F.max("idf").alias("highest"))
+    until = F.coalesce("until", months.select(F.max("step") + 1).scalar())
+    years = tf.withColumn("until", until).select("*", F.explode(F.sequence(F.floor(F.col("step") / 12), F.floor((F.col("until") - 1) / 12))).alias("year"))
+    scored = years.join(bounds, ["term", "year"]).withColumn("least", F.col("tf") * F.col("lowest"))
+    page = Window.partitionBy("doc_id", "step", "year")
+    placed = scored.withColumn("place", F.row_number().over(page.orderBy(F.desc("least"))))
+    bar = F.max(F.when(F.col("place") == k, F.col("least"))).over(page)
+    # Scores are compared rounded to 12 places.
+    return placed.withColumn("bar", bar).where(F.col("bar").isNull() | (F.col("tf") * F.col("highest") >= F.col("bar") - 1e-11)).select(
+        "doc_id", "term", "tf", F.greatest("step", F.col("year") * 12).alias("step"), F.least("until", (F.col("year") + 1) * 12).alias("until")
+    )
+
+
 def label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, term, from_month, to_month): when each term labelled each page, by the wiki at the end of every month.
 
@@ -143,12 +163,12 @@ def label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = storage.materialize(version_counts(versions), "version-counts")
     sizes = _running(_changes(_pages_with_terms(versions)), months).withColumnRenamed("total", "n_docs")
     df = _running(_changes(counts, "term"), months, "term").where("total > 0")
-    idf = df.join(F.broadcast(sizes), "month").select(
+    idf = storage.materialize(df.join(F.broadcast(sizes), "month").select(
         "month", "term", F.log(F.col("n_docs") / F.col("total")).alias("idf")
-    )
+    ), "monthly-idf")
     total = F.sum("n").over(Window.partitionBy("doc_id", "step"))
     tf = counts.select("doc_id", "step", "until", "term", (F.col("n") / total).alias("tf"))
-    scores = _monthly(tf, months).join(idf, ["month", "term"]).select(
+    scores = _monthly(_contenders(tf, idf, months), months).join(idf, ["month", "term"]).select(
         F.struct("doc_id", "month").alias("doc_id"), "term", (F.col("tf") * F.col("idf")).alias("tfidf")
     )
     labels = scoring.top_terms(scores).select("doc_id.doc_id", "doc_id.month", "term")

@@ -59,3 +59,12 @@ def test_label_history(spark, data_root, folder):
         assert held.get(month, set()) == {(r["doc_id"], r["term"]) for r in labels.collect()}
     runs = {(r.doc_id, r.term, number(r.to_month) + 1) for r in history.itertuples()}
     assert not runs & {(r.doc_id, r.term, number(r.from_month)) for r in history.itertuples()}
+
+
+def test_only_terms_that_can_label_a_page_are_followed_by_month(spark):
+    # Made-up terms with the same scores all the time, on one page for 30 months.
+    tf = spark.range(40).selectExpr("1L AS doc_id", "5L AS step", "CAST(NULL AS bigint) AS until", "concat('t', id) AS term", "(id + 1) / 820D AS tf")
+    idf = spark.range(5, 35).crossJoin(tf.select("term")).selectExpr("id AS month", "term", "2D AS idf")
+    found = daily_index._contenders(tf, idf, spark.range(34, 35).selectExpr("id AS step")).collect()
+    assert {r["term"] for r in found} == {"t37", "t38", "t39"}
+    assert sorted((r["step"], r["until"]) for r in found if r["term"] == "t39") == [(5, 12), (12, 24), (24, 35)]
