@@ -217,9 +217,12 @@ def _train_shares(rows: DataFrame, starts: list[Network], shares: int) -> list[N
     def trained(table: pa.Table) -> pa.Table:
         half = table["half"][0].as_py()
         table, own = table.sort_by([("doc_id", "ascending"), ("text", "ascending")]), copy.deepcopy(starts[half])
-        docs = [own.numbers(w) for at in range(0, len(table), 16) for w in words_of_all(table["text"][at : at + 16])]
+        docs = [own.numbers(w).astype(np.int32) for at in range(0, len(table), 16) for w in words_of_all(table["text"][at : at + 16])]
         train(own, docs, table["label"].to_numpy().astype(float))
-        used = np.unique(np.concatenate([d.ravel() for d in docs]))
+        found = np.zeros(len(own.embedding), dtype=bool)
+        for doc in docs:
+            found[doc] = True
+        used = np.flatnonzero(found)
         rest = np.concatenate([x.ravel() for x in others(own)])
         rest = np.pad(rest, (0, -len(rest) % SIZE)).reshape(-1, SIZE)
         numbers = np.r_[used, len(own.embedding) + np.arange(len(rest))]
@@ -291,14 +294,17 @@ def score(docs: DataFrame, net: Network, id_col: str = "doc_id", text_col: str =
     """
     shares = tuple(s.astype(np.float32) for s in net.shares())
 
+    place = [c.lower() for c in docs.columns].index(text_col.lower())
+
     def run(batches):
         for batch in batches:
+            texts = batch.column("row").field(place)
             scores = np.concatenate([
-                net.score([net.numbers(w) for w in words_of_all(batch.column("text").slice(i, 16))], shares) for i in range(0, batch.num_rows, 16)
+                net.score([net.numbers(w) for w in words_of_all(texts.slice(i, 16))], shares) for i in range(0, batch.num_rows, 16)
             ] or [np.zeros(0)])
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(scores, pa.float64())], ["row", "score"])
 
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return rows.mapInArrow(run, StructType([rows.schema["row"]]).add("score", "double"))
 
 

@@ -110,3 +110,13 @@ def test_words_outside_the_vocabulary_are_learnt():
     toxicity.train(net, numbers * 100, np.array([0, 1] * 100, dtype=float), epochs=40, rate=0.5)
     plain, toxic = net.score(numbers, net.shares())
     assert plain < 0.3 < 0.7 < toxic
+
+
+def test_each_text_is_sent_to_the_toxicity_network_once(spark):
+    words = np.unique(toxicity.words_of(pa.scalar("some words")))
+    net = toxicity.untrained(words, np.full(len(words), 9.0), np.zeros(len(words)), 0.1)
+    docs = spark.createDataFrame([(1, "some words", "x"), (2, None, "y"), (2, "", None)], "doc_id long, text string, lang string")
+    scored = toxicity.score(docs, net)
+    assert sorted(r["row"]["doc_id"] for r in scored.collect()) == [1, 2, 2] and scored.where("score > 0 AND score < 1").count() == 3
+    sent = scored._jdf.queryExecution().optimizedPlan().children().apply(0)
+    assert sent.output().size() == 1
